@@ -25,13 +25,13 @@ LITERAL_POSITION_LIMIT = 64
 
 def read_beginning(log: DataFrame, topics) -> DataFrame:
     """Every distinct message of the named topics, from the first retained offset."""
-    return messages(of_topics(log, clean_topics(topics)), *LOG_COLUMNS)
+    return messages(of_topics(log, clean_topics(topics)), *LOG_COLUMNS).select(*LOG_COLUMNS)
 
 
-def start_positions_as_of(log: DataFrame, start_time) -> DataFrame:
-    """Per partition: 1 + the largest offset with timestamp before ``start_time``,
-    or the partition's first offset when nothing arrived before it."""
-    before = F.col("timestamp") < F.lit(start_time).cast("timestamp")
+def start_positions_as_of(log: DataFrame, start_time_ms: int) -> DataFrame:
+    """Per partition: 1 + the largest offset with timestamp before ``start_time_ms``
+    (epoch ms), or the partition's first offset when nothing arrived before it."""
+    before = F.unix_millis(F.col("timestamp")) < F.lit(int(start_time_ms)).cast("bigint")
     return (log.groupBy("topic", "partition")
             .agg(F.max(F.when(before, F.col("offset"))).alias("_last"), F.min("offset").alias("_first"))
             .select("topic", "partition",
@@ -55,11 +55,11 @@ def from_positions(log: DataFrame, positions: DataFrame, pos_col: str, cols=LOG_
     return messages(picked, *cols)
 
 
-def read_latest(log: DataFrame, topics, start_time) -> DataFrame:
-    """Messages arriving after ``start_time``: each partition starts at its end as
-    of that time, fixed once; late messages above that position are delivered."""
+def read_latest(log: DataFrame, topics, start_time_ms: int, cols=LOG_COLUMNS) -> DataFrame:
+    """Messages arriving after ``start_time_ms``: each partition starts at its end
+    as of that time, fixed once; late messages above that position are delivered."""
     rows = of_topics(log, clean_topics(topics))
-    return from_positions(rows, start_positions_as_of(rows, start_time), "start_offset")
+    return from_positions(rows, start_positions_as_of(rows, start_time_ms), "start_offset", cols)
 
 
 def batch_positions(ledger: DataFrame, consumer: str, batch_time_ms: int) -> DataFrame:
