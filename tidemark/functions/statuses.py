@@ -39,7 +39,7 @@ def parsed(value: Column) -> Column:
 
 def kind_of(v: Column, path: str) -> Column:
     """JSON kind of the member at ``path``: null when absent, 'VOID' for JSON null."""
-    return F.schema_of_variant(F.variant_get(v, path))
+    return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
 def is_blank(value: Column) -> Column:
@@ -89,13 +89,14 @@ def hashtags(v: Column) -> Column:
 def type_mismatch(v: Column, with_strings: bool = True) -> Column:
     """True when a declared field is present with the wrong JSON kind.
 
-    ``with_strings=False`` checks only the numeric fields and ``user``.
+    ``with_strings=False`` checks only ``id``, ``retweetCount`` and ``user``
+    itself, the fields whose kind decides whether a row can be stored.
     """
     checks = [member_misfits(v, "$.id", "integer"), member_misfits(v, "$.retweetCount", "integer"),
               member_misfits(v, "$.user", "object")]
-    user_ok = _fits(kind_of(v, "$.user"), "object")
-    checks.append(F.coalesce(user_ok & member_misfits(v, "$.user.id", "integer"), F.lit(False)))
     if with_strings:
+        user_ok = _fits(kind_of(v, "$.user"), "object")
+        checks.append(F.coalesce(user_ok & member_misfits(v, "$.user.id", "integer"), F.lit(False)))
         for name in ("createdAt", "text", "source"):
             checks.append(member_misfits(v, f"$.{name}", "string"))
         for name in ("screenName", "lang"):
@@ -135,4 +136,4 @@ def created_at_form(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """Lower-cased words: text split at every character that is not a letter or digit."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{Nd}]+"), lambda w: w != "")
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
