@@ -74,22 +74,35 @@ def snapshot(log: DataFrame, interval_ms: int, with_records: bool = False) -> Da
     """
     msgs = messages(log, "timestamp")
     lo, hi = batch_bounds(log, interval_ms)
-    cols = ["batch_time_ms", "topic", "partition", "from_offset", "until_offset"]
-    if with_records:
-        cols += ["records"]
+    act = active_ranges(msgs, interval_ms)
     if lo is None:
-        return active_ranges(msgs, interval_ms).select(*cols)
-    act = active_ranges(msgs, interval_ms).select(
-        "batch_time_ms", "topic", "partition", F.col("until_offset").alias("_until"), F.col("records").alias("_n"))
-    grid = partition_starts(msgs).select(
-        "topic", "partition", "first_offset", F.explode(batch_sequence(lo, hi, interval_ms)).alias("batch_time_ms"))
-    j = grid.join(act, ["batch_time_ms", "topic", "partition"], "left")
+        cols = ["batch_time_ms", "topic", "partition", "from_offset", "until_offset"]
+        return act.select(*cols + (["records"] if with_records else []))
+    return carry_snapshot(act, partition_starts(msgs), lo, hi, interval_ms, with_records)
+
+
+def carry_snapshot(act: DataFrame, starts: DataFrame, lo: int, hi: int, interval_ms: int,
+                   with_records: bool = False) -> DataFrame:
+    """Chain per-batch end offsets into full snapshot ranges.
+
+    ``act``: (batch_time_ms, topic, partition, until_offset[, records]) for
+    batches with messages; ``starts``: (topic, partition, first_offset), the
+    seed of every known partition. Every batch from ``lo`` to ``hi`` gets a row
+    per partition.
+    """
+    cols = ["batch_time_ms", "topic", "partition", "from_offset", "until_offset"]
+    a = act.select("batch_time_ms", "topic", "partition", F.col("until_offset").alias("_until"),
+                   (F.col("records") if "records" in act.columns else F.lit(None).cast("bigint")).alias("_n"))
+    grid = starts.select("topic", "partition", "first_offset",
+                         F.explode(batch_sequence(lo, hi, interval_ms)).alias("batch_time_ms"))
+    j = grid.join(a, ["batch_time_ms", "topic", "partition"], "left")
     upto = Window.partitionBy("topic", "partition").orderBy("batch_time_ms")
-    j = j.withColumn("until_offset", F.coalesce(
-        F.max("_until").over(upto.rowsBetween(Window.unboundedPreceding, 0)), F.col("first_offset")))
+    j = j.withColumn("until_offset", F.greatest(F.col("first_offset"), F.coalesce(
+        F.max("_until").over(upto.rowsBetween(Window.unboundedPreceding, 0)), F.col("first_offset"))))
     j = j.withColumn("from_offset", F.coalesce(F.lag("until_offset").over(upto), F.col("first_offset")))
     if with_records:
         j = j.withColumn("records", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint"))
+        cols = cols + ["records"]
     return j.select(*cols)
 
 
