@@ -58,3 +58,20 @@ def test_matches_sql(spark, data_dir, folder, job, sql, decode):
     path = os.path.join(data_dir, folder)
     con = duck(path)
     assert_same(job(spark, path), con, decoded_sql(con, sql, decode))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_key_estimates_within_error(spark, data_dir, folder):
+    path = os.path.join(data_dir, folder)
+    got = {(r["batch_time_ms"], r["topic"]): (r["messages"], r["distinct_keys"])
+           for r in G.approx_distinct_keys_per_batch(spark, path).collect()}
+    exact = {(r[0], r[1]): (r[2], r[3]) for r in duck(path).sql(G.EXACT_DISTINCT_KEYS_SQL).fetchall()}
+    assert got.keys() == exact.keys()
+    within5 = 0
+    for k, (n, d) in exact.items():
+        assert got[k][0] == n
+        err = abs(got[k][1] - d) / max(d, 1)
+        within5 += err <= 0.05
+        if d >= 100:
+            assert err <= 0.10
+    assert within5 >= 0.95 * len(exact)
