@@ -17,10 +17,27 @@ def with_variant(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_v", S.parsed(F.col("value")))
 
 
+def _keep_where(df: DataFrame, cols: dict, keep) -> DataFrame:
+    """Add computed ``cols`` and keep rows where ``keep(row)`` holds, computing
+    each column once per row.
+
+    A plain filter on a computed column is pushed below the projection that
+    computes it, so the (costly) JSON parse would run twice; selecting through
+    a one-element array keeps the parse and the test in one expression.
+    """
+    packed = F.struct(*[c.alias(n) for n, c in cols.items()])
+    return df.select("*", F.inline(F.filter(F.array(packed), keep)))
+
+
+def object_lines(lines: DataFrame) -> DataFrame:
+    """Lines whose value is a JSON object, with the parsed value as ``_v``."""
+    return _keep_where(lines, {"_v": S.parsed(F.col("value"))}, lambda r: S.is_object(r["_v"]))
+
+
 def parse_statuses(lines: DataFrame, keep=("line_id",)) -> DataFrame:
     """Typed status rows for lines that are JSON objects, with a ``corrupt`` flag
     for objects holding a declared field of the wrong JSON kind."""
-    v = with_variant(lines).where(S.is_object(F.col("_v")))
+    v = object_lines(lines)
     cols = S.status_columns(F.col("_v"))
     return v.select(*keep, *[cols[c].alias(c) for c in PARSED_FIELDS],
                     S.type_mismatch(F.col("_v")).alias("corrupt"))
@@ -28,7 +45,7 @@ def parse_statuses(lines: DataFrame, keep=("line_id",)) -> DataFrame:
 
 def status_rows(lines: DataFrame, keep=("line_id",), fields=STATUS_FIELDS) -> DataFrame:
     """The stored status fields (table order) of every line that is a JSON object."""
-    v = with_variant(lines).where(S.is_object(F.col("_v")))
+    v = object_lines(lines)
     cols = S.status_columns(F.col("_v"))
     return v.select(*keep, *[cols[c].alias(c) for c in fields])
 
@@ -45,7 +62,8 @@ def quarantine(lines: DataFrame) -> DataFrame:
     """Lines set aside with a reason: blank, malformed, not_object or type_mismatch."""
     v = with_variant(lines)
     r = quarantine_reason(F.col("value"), F.col("_v"))
-    return v.select("line_id", "file_name", r.alias("reason"), "value").where(F.col("reason").isNotNull())
+    return _keep_where(v, {"reason": r}, lambda x: x["reason"].isNotNull()).select(
+        "line_id", "file_name", "reason", "value")
 
 
 def batch_counts(lines: DataFrame) -> DataFrame:
@@ -70,7 +88,7 @@ def keyword_filter(lines: DataFrame, keywords) -> DataFrame:
     kws = sorted({k.lower() for k in keywords if k})
     if not kws:
         raise ValueError("give at least one keyword")
-    v = with_variant(lines).where(S.is_object(F.col("_v")))
+    v = object_lines(lines)
     text = S.typed_member(F.col("_v"), "$.text", "string", "string")
     hit = F.arrays_overlap(S.words(text), F.array(*[F.lit(k) for k in kws]))
     return v.select("line_id", text.alias("text")).where(F.col("text").isNotNull() & hit)
@@ -78,7 +96,7 @@ def keyword_filter(lines: DataFrame, keywords) -> DataFrame:
 
 def created_at(lines: DataFrame) -> DataFrame:
     """Each status's ``createdAt`` as a UTC timestamp and the form it was written in."""
-    v = with_variant(lines).where(S.is_object(F.col("_v")))
+    v = object_lines(lines)
     c = S.typed_member(F.col("_v"), "$.createdAt", "string", "string")
     return (v.select("line_id", c.alias("createdAt")).where(F.col("createdAt").isNotNull())
             .select("line_id", "createdAt", S.created_at_utc(F.col("createdAt")).alias("created_at"),
@@ -103,7 +121,7 @@ def schema_per_batch(lines: DataFrame) -> DataFrame:
     Types are widened where lines disagree (integers to decimals or doubles,
     conflicting kinds to VARIANT). The merge is a distributed aggregate.
     """
-    v = with_variant(lines).where(S.is_object(F.col("_v")))
+    v = object_lines(lines)
     return (v.groupBy("file_name")
             .agg(F.count("*").alias("objects"), F.schema_of_variant_agg("_v").alias("schema")))
 
