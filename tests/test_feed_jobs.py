@@ -18,6 +18,7 @@ CASES = [
     (D.status_archive_repair, D.DISTINCT_ARCHIVE_ROWS_SQL),
     (D.status_created_at_parse, D.CREATED_AT_SQL),
     (D.batch_sql_view, D.BATCH_VIEW_ROWS_SQL),
+    (D.feed_landing_delay, D.LANDING_DELAY_SQL),
 ]
 
 

@@ -22,6 +22,7 @@ CASES = [
     (J.ledger_audit, J.CHAIN_BREAKS_SQL),
     (J.ledger_reader, J.BATCH_RANGES_SQL),
     (J.ledger_fill_idle, J.FILLED_LEDGER_SQL),
+    (J.ledger_write_latency, J.WRITE_LATENCY_SQL),
 ]
 
 

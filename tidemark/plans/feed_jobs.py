@@ -1,6 +1,6 @@
 """Jobs over the landed status feed and the status table's stored rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import feed as D
 from tidemark.plans.params import KEYWORDS
@@ -180,3 +180,25 @@ def batch_sql_view(spark: SparkSession, folder: str) -> DataFrame:
 BATCH_VIEW_ROWS_SQL = f"""
 SELECT file_name, "createdAt", "user", text, "retweetCount", id FROM {STATUS_ROWS_SQL} s
 """
+
+
+def feed_landing_delay(spark: SparkSession, folder: str, late_ms: int = 3_600_000) -> DataFrame:
+    """Per landed file: how late its statuses landed after they were created,
+    and how many landed more than ``late_ms`` late."""
+    lines = tables.feed_lines(spark, folder)
+    created = D.created_at(lines).join(lines.select("line_id", "file_name", "landed_at"), "line_id")
+    delay = F.unix_millis("landed_at") - F.unix_millis("created_at")
+    return (created.where(F.col("created_at").isNotNull()).withColumn("_d", delay)
+            .groupBy("file_name")
+            .agg(F.max("landed_at").alias("landed_at"), F.count("*").alias("statuses"),
+                 F.max("_d").alias("max_delay_ms"), F.count_if(F.col("_d") > late_ms).alias("late_statuses")))
+
+
+LANDING_DELAY_SQL = f"""
+WITH c AS ({CREATED_AT_SQL}),
+d AS (SELECT f.file_name, f.landed_at, epoch_ms(f.landed_at) - epoch_ms(c.created_at) AS dl
+      FROM c JOIN feed_lines f USING (line_id) WHERE c.created_at IS NOT NULL)
+SELECT file_name, max(landed_at) AS landed_at, count(*) AS statuses, max(dl) AS max_delay_ms,
+  count(*) FILTER (WHERE dl > 3600000) AS late_statuses
+FROM d GROUP BY file_name
+"""

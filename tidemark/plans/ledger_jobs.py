@@ -224,3 +224,22 @@ SELECT g.batch_time_ms, g.topic, g."partition",
   c.from_offset IS NULL AS filled
 FROM g LEFT JOIN cur c ON c.batch_time_ms = g.batch_time_ms AND c.topic = g.topic AND c."partition" = g."partition"
 """
+
+
+def ledger_write_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per consumer and batch: how long after the batch end its entry was first
+    and last written, and how many distinct writes (retries) it took."""
+    ledger = tables.offset_ledger(spark, folder)
+    per_write = ledger.select("consumer", "batch_time_ms", "written_at").distinct()
+    return (per_write.groupBy("consumer", "batch_time_ms")
+            .agg(F.min("written_at").alias("first_written"), F.max("written_at").alias("last_written"),
+                 F.count("*").alias("writes"))
+            .select("consumer", "batch_time_ms", "first_written", "last_written",
+                    (F.unix_millis("first_written") - F.col("batch_time_ms")).alias("delay_ms"), "writes"))
+
+
+WRITE_LATENCY_SQL = """
+SELECT consumer, batch_time_ms, min(written_at) AS first_written, max(written_at) AS last_written,
+  epoch_ms(min(written_at)) - batch_time_ms AS delay_ms, count(DISTINCT written_at) AS writes
+FROM offset_ledger GROUP BY consumer, batch_time_ms
+"""
