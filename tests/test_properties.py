@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import ledger as L
 from tidemark.operators.log import snapshot
-from tidemark.operators.positions import CHUNK, count_below
+from tidemark.operators.chunks import CHUNK
+from tidemark.operators.positions import count_below
 from tidemark.schemas import LOG_SCHEMA
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

@@ -72,13 +72,15 @@ def snapshot(log: DataFrame, interval_ms: int, with_records: bool = False) -> Da
     out by exploding each partition's batch sequence, and the carry is a
     window over (batch x partition) aggregates, never over messages.
     """
-    msgs = messages(log, "timestamp")
     lo, hi = batch_bounds(log, interval_ms)
-    act = active_ranges(msgs, interval_ms)
+    base = log.select("topic", "partition", "offset", "timestamp")
+    # Range bounds are the same with or without repeated rows; only record
+    # counts need distinct messages, and only then is the log de-duplicated.
+    act = active_ranges(messages(base, "timestamp") if with_records else base, interval_ms)
     if lo is None:
         cols = ["batch_time_ms", "topic", "partition", "from_offset", "until_offset"]
         return act.select(*cols + (["records"] if with_records else []))
-    return carry_snapshot(act, partition_starts(msgs), lo, hi, interval_ms, with_records)
+    return carry_snapshot(act, partition_starts(base), lo, hi, interval_ms, with_records)
 
 
 def carry_snapshot(act: DataFrame, starts: DataFrame, lo: int, hi: int, interval_ms: int,

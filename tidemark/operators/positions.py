@@ -11,24 +11,21 @@ positions sorted in among the messages of that chunk.
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-# Offsets per chunk. A chunk is the largest unit counted in one task.
-CHUNK = 1 << 16
+from tidemark.operators.chunks import CHUNK, chunk_of, chunked_messages
 
-
-def _chunk(col):
-    return ((col - F.pmod(col, F.lit(CHUNK))) / F.lit(CHUNK)).cast("bigint")
+__all__ = ["CHUNK", "count_below", "partition_totals"]
 
 
 def count_below(msgs: DataFrame, positions: DataFrame, pos_col: str) -> DataFrame:
     """Add ``below`` (messages of the partition with offset < position) and
     ``total`` (all messages of the partition) to every row of ``positions``.
 
-    ``msgs`` holds distinct (topic, partition, offset); ``positions`` holds
-    topic, partition and ``pos_col`` plus any other columns, kept as they are.
+    ``msgs`` holds (topic, partition, offset), repeats allowed; ``positions``
+    holds topic, partition and ``pos_col`` plus any other columns, kept as they are.
     """
     keep = positions.columns
-    pos = positions.withColumn("_o", F.col(pos_col).cast("bigint")).withColumn("_c", _chunk(F.col("_o")))
-    m = msgs.select("topic", "partition", F.col("offset").alias("_o")).withColumn("_c", _chunk(F.col("_o")))
+    pos = positions.withColumn("_o", F.col(pos_col).cast("bigint")).withColumn("_c", chunk_of(F.col("_o")))
+    m = chunked_messages(msgs).select("topic", "partition", "_c", F.col("offset").alias("_o"))
 
     # Chunk totals, with every chunk that holds a position present (count 0 if empty).
     chunk_n = m.groupBy("topic", "partition", "_c").agg(F.count("*").alias("_n"))

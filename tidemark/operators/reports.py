@@ -11,14 +11,11 @@ from pyspark.sql import DataFrame, Window, functions as F
 from tidemark.functions.batches import batch_time_ms
 from tidemark.functions.decode import utf8_text
 from tidemark.operators.log import active_ranges, messages, snapshot
-from tidemark.operators.positions import CHUNK, count_below, partition_totals
+from tidemark.operators.chunks import chunked_messages
+from tidemark.operators.positions import count_below
 from tidemark.schemas import POSITION
 
 
-def _chunk(col):
-    return ((col - F.pmod(col, F.lit(CHUNK))) / F.lit(CHUNK)).cast("bigint")
-
-
 def duplicate_positions(log: DataFrame) -> DataFrame:
     """Positions stored more than once, and whether all copies agree.
 
@@ -36,7 +33,7 @@ def duplicate_positions(log: DataFrame) -> DataFrame:
 
 def offset_gaps(log: DataFrame) -> DataFrame:
     """Per partition: first and last offset, messages, missing offsets, largest gap."""
-    m = messages(log).withColumn("_c", _chunk(F.col("offset")))
+    m = chunked_messages(log)
     inner = Window.partitionBy("topic", "partition", "_c").orderBy("offset")
     gaps_in = (m.withColumn("_d", F.col("offset") - F.lag("offset").over(inner) - 1)
                .groupBy("topic", "partition", "_c")
@@ -61,7 +58,7 @@ def late_messages(log: DataFrame) -> DataFrame:
     the larger of the running maximum inside the offset chunk and the maximum
     of all earlier chunks. Ties are not late.
     """
-    m = messages(log, "timestamp").withColumn("_c", _chunk(F.col("offset")))
+    m = chunked_messages(log, "timestamp")
     inner = (Window.partitionBy("topic", "partition", "_c").orderBy("offset")
              .rowsBetween(Window.unboundedPreceding, -1))
     m = m.withColumn("_prior_in", F.max("timestamp").over(inner))
@@ -123,9 +120,8 @@ def consumer_lag(current: DataFrame, log: DataFrame) -> DataFrame:
     last = F.max(F.struct("batch_time_ms", "until_offset")).alias("l")
     pos = (current.groupBy("consumer", "topic", "partition").agg(last)
            .select("consumer", "topic", "partition", F.col("l.until_offset").alias("position")))
-    msgs = messages(log)
-    counted = count_below(msgs, pos, "position")
-    ends = partition_totals(msgs).select("topic", "partition", "log_end")
+    counted = count_below(log, pos, "position")
+    ends = log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end"))
     j = counted.join(ends, ["topic", "partition"], "left")
     return j.select("consumer", "topic", "partition", "position", "log_end",
                     F.greatest(F.coalesce(F.col("log_end"), F.lit(0)) - F.col("position"), F.lit(0)).alias("offset_lag"),
@@ -134,10 +130,9 @@ def consumer_lag(current: DataFrame, log: DataFrame) -> DataFrame:
 
 def range_counts(current: DataFrame, log: DataFrame) -> DataFrame:
     """Messages inside every recorded range, and offsets of the range that are absent."""
-    msgs = messages(log)
     rows = current.select("consumer", "batch_time_ms", "topic", "partition", "from_offset", "until_offset")
-    lo = count_below(msgs, rows, "from_offset").withColumnRenamed("below", "_lo").drop("total")
-    hi = count_below(msgs, rows, "until_offset").select(
+    lo = count_below(log, rows, "from_offset").withColumnRenamed("below", "_lo").drop("total")
+    hi = count_below(log, rows, "until_offset").select(
         "consumer", "batch_time_ms", "topic", "partition", F.col("below").alias("_hi"))
     j = lo.join(hi, ["consumer", "batch_time_ms", "topic", "partition"])
     span = F.col("until_offset") - F.col("from_offset")
@@ -149,7 +144,7 @@ def range_counts(current: DataFrame, log: DataFrame) -> DataFrame:
 def replay_coverage(current: DataFrame, log: DataFrame) -> DataFrame:
     """For every recorded row: messages before its start, replayed from it, and total."""
     rows = current.select("consumer", "batch_time_ms", "topic", "partition", "from_offset")
-    c = count_below(messages(log), rows, "from_offset")
+    c = count_below(log, rows, "from_offset")
     replayed = F.col("total") - F.col("below")
     return c.select("consumer", "batch_time_ms", "topic", "partition", F.col("below").alias("before"),
                     replayed.alias("replayed"), "total",
@@ -159,13 +154,12 @@ def replay_coverage(current: DataFrame, log: DataFrame) -> DataFrame:
 def snapshot_vs_active(log: DataFrame, interval_ms: int) -> DataFrame:
     """Per batch: messages a replay delivers from the full snapshot versus from
     active-only ranges, and how many partitions the active-only ledger drops."""
-    msgs = messages(log, "timestamp")
     snap = snapshot(log, interval_ms)
-    act = active_ranges(msgs, interval_ms)
-    full = (count_below(msgs, snap.select("batch_time_ms", "topic", "partition", "from_offset"), "from_offset")
+    act = active_ranges(log.select("topic", "partition", "offset", "timestamp"), interval_ms)
+    full = (count_below(log, snap.select("batch_time_ms", "topic", "partition", "from_offset"), "from_offset")
             .groupBy("batch_time_ms").agg(F.sum(F.col("total") - F.col("below")).alias("full_rows"),
                                           F.count("*").alias("_parts")))
-    active = (count_below(msgs, act.select("batch_time_ms", "topic", "partition", "from_offset"), "from_offset")
+    active = (count_below(log, act.select("batch_time_ms", "topic", "partition", "from_offset"), "from_offset")
               .groupBy("batch_time_ms").agg(F.sum(F.col("total") - F.col("below")).alias("active_rows"),
                                             F.count("*").alias("_active")))
     j = full.join(active, "batch_time_ms", "left")

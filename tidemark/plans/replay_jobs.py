@@ -208,7 +208,7 @@ def restart_request_replay(spark: SparkSession, folder: str) -> DataFrame:
                    F.when(digits, F.col("start").try_cast("bigint")).alias("batch_time_ms"))
     pairs = r.where(F.col("batch_time_ms").isNotNull()).select("consumer", "batch_time_ms").distinct()
     wanted = L.lookup(current, pairs).select("consumer", "batch_time_ms", "topic", "partition", "from_offset")
-    per_batch = (count_below(msgs, wanted, "from_offset")
+    per_batch = (count_below(tables.topic_log(spark, folder), wanted, "from_offset")
                  .groupBy("consumer", "batch_time_ms")
                  .agg(F.count("*").alias("_bp"), F.sum(F.col("total") - F.col("below")).alias("_br")))
 
