@@ -16,15 +16,23 @@ from tidemark.operators.chunks import CHUNK, chunk_of, chunked_messages
 __all__ = ["CHUNK", "count_below", "partition_totals"]
 
 
-def count_below(msgs: DataFrame, positions: DataFrame, pos_col: str) -> DataFrame:
+def count_below(msgs: DataFrame, positions: DataFrame, pos_col) -> DataFrame:
     """Add ``below`` (messages of the partition with offset < position) and
     ``total`` (all messages of the partition) to every row of ``positions``.
 
     ``msgs`` holds (topic, partition, offset), repeats allowed; ``positions``
-    holds topic, partition and ``pos_col`` plus any other columns, kept as they are.
+    holds topic, partition and the position column(s) plus any other columns,
+    kept as they are. With a list of position columns, all are counted in the
+    same pass over the messages and the counts come out as ``below_<column>``.
     """
+    cols = [pos_col] if isinstance(pos_col, str) else list(pos_col)
     keep = positions.columns
-    pos = positions.withColumn("_o", F.col(pos_col).cast("bigint")).withColumn("_c", chunk_of(F.col("_o")))
+    row = F.struct(*keep).alias("_row")
+    pos = None
+    for k, c in enumerate(cols):
+        one = positions.select("topic", "partition", F.col(c).cast("bigint").alias("_o"), F.lit(k).alias("_k"), row)
+        pos = one if pos is None else pos.unionByName(one)
+    pos = pos.withColumn("_c", chunk_of(F.col("_o")))
     m = chunked_messages(msgs).select("topic", "partition", "_c", F.col("offset").alias("_o"))
 
     # Chunk totals, with every chunk that holds a position present (count 0 if empty).
@@ -40,16 +48,22 @@ def count_below(msgs: DataFrame, positions: DataFrame, pos_col: str) -> DataFram
     # Inside a marked chunk: positions sorted in among messages; a position sorts
     # before a message at the same offset, so its running count is "offset < pos".
     in_marked = m.join(marked.select("topic", "partition", "_c"), ["topic", "partition", "_c"], "left_semi")
-    mk = pos.select("topic", "partition", "_c", "_o", F.lit(0).alias("_w"), F.struct(*keep).alias("_row"))
-    ms = in_marked.select("topic", "partition", "_c", "_o", F.lit(1).alias("_w"),
+    mk = pos.select("topic", "partition", "_c", "_o", F.lit(0).alias("_w"), "_k", "_row")
+    ms = in_marked.select("topic", "partition", "_c", "_o", F.lit(1).alias("_w"), F.lit(None).cast("int").alias("_k"),
                           F.lit(None).cast(mk.schema["_row"].dataType).alias("_row"))
     run = (Window.partitionBy("topic", "partition", "_c").orderBy("_o", "_w")
            .rowsBetween(Window.unboundedPreceding, 0))
     inner = (mk.unionByName(ms).withColumn("_in_chunk", F.sum("_w").over(run))
              .where(F.col("_w") == 0))
-    out = inner.join(chunks, ["topic", "partition", "_c"], "left")
-    return out.select("_row.*", (F.coalesce("_before_chunk", F.lit(0)) + F.col("_in_chunk")).cast("bigint").alias("below"),
-                      F.coalesce("total", F.lit(0)).cast("bigint").alias("total"))
+    out = inner.join(chunks, ["topic", "partition", "_c"], "left").select(
+        "_row", "_k", (F.coalesce("_before_chunk", F.lit(0)) + F.col("_in_chunk")).cast("bigint").alias("below"),
+        F.coalesce("total", F.lit(0)).cast("bigint").alias("total"))
+    if len(cols) == 1:
+        return out.select("_row.*", "below", "total")
+    per_row = out.groupBy("_row").agg(
+        *[F.max(F.when(F.col("_k") == k, F.col("below"))).alias(f"below_{c}") for k, c in enumerate(cols)],
+        F.max("total").alias("total"))
+    return per_row.select("_row.*", *[f"below_{c}" for c in cols], "total")
 
 
 def partition_totals(msgs: DataFrame) -> DataFrame:

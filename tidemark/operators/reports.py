@@ -108,7 +108,7 @@ def heavy_keys(log: DataFrame, interval_ms: int = 86_400_000, min_share: float =
             .select("batch_time_ms", utf8_text(F.col("key")).alias("key"), "messages", "share"))
 
 
-def distinct_keys(log: DataFrame, interval_ms: int, rsd: float = 0.01) -> DataFrame:
+def distinct_keys(log: DataFrame, interval_ms: int, rsd: float = 0.02) -> DataFrame:
     """Per batch and topic: exact message count, estimated distinct keys (HyperLogLog++)."""
     m = messages(log, "timestamp", "key").withColumn("batch_time_ms", batch_time_ms(F.col("timestamp"), interval_ms))
     return (m.groupBy("batch_time_ms", "topic")
@@ -131,12 +131,9 @@ def consumer_lag(current: DataFrame, log: DataFrame) -> DataFrame:
 def range_counts(current: DataFrame, log: DataFrame) -> DataFrame:
     """Messages inside every recorded range, and offsets of the range that are absent."""
     rows = current.select("consumer", "batch_time_ms", "topic", "partition", "from_offset", "until_offset")
-    lo = count_below(log, rows, "from_offset").withColumnRenamed("below", "_lo").drop("total")
-    hi = count_below(log, rows, "until_offset").select(
-        "consumer", "batch_time_ms", "topic", "partition", F.col("below").alias("_hi"))
-    j = lo.join(hi, ["consumer", "batch_time_ms", "topic", "partition"])
+    j = count_below(log, rows, ["from_offset", "until_offset"])
     span = F.col("until_offset") - F.col("from_offset")
-    msg = F.greatest(F.col("_hi") - F.col("_lo"), F.lit(0))
+    msg = F.greatest(F.col("below_until_offset") - F.col("below_from_offset"), F.lit(0))
     return j.select("consumer", "batch_time_ms", "topic", "partition", span.alias("span"),
                     msg.alias("messages"), (span - msg).alias("absent"))
 

@@ -20,13 +20,16 @@ RUN_NAME = "feed-v3"
 
 def middle_batch(ledger: DataFrame, consumer: str) -> int:
     """The consumer's recorded batch closest at or below the middle of its
-    recorded span: a batch that exists at any scale of the ledger."""
-    mine = ledger.where(F.col("consumer") == F.lit(consumer))
-    span = mine.agg(F.min("batch_time_ms").alias("lo"), F.max("batch_time_ms").alias("hi")).first()
-    if span is None or span["lo"] is None:
+    recorded span: a batch that exists at any scale of the ledger.
+
+    One job: the middle is a scalar subquery of the same plan.
+    """
+    mine = ledger.where(F.col("consumer") == F.lit(consumer)).select("batch_time_ms")
+    mid = mine.agg(F.floor((F.min("batch_time_ms") + F.max("batch_time_ms")) / 2)).scalar()
+    got = mine.where(F.col("batch_time_ms") <= mid).agg(F.max("batch_time_ms")).first()[0]
+    if got is None:
         raise LookupError(f"consumer {consumer!r} has no recorded batches")
-    mid = (span["lo"] + span["hi"]) // 2
-    return mine.where(F.col("batch_time_ms") <= F.lit(mid)).agg(F.max("batch_time_ms")).first()[0]
+    return got
 
 
 # The same choice in SQL, for the statements beside the jobs.

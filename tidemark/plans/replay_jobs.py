@@ -107,10 +107,8 @@ def derived_replay_slice(spark: SparkSession, folder: str, interval_ms: int = IN
     """Derive the snapshot ledger of the stored log, then replay from one batch of it."""
     log = tables.topic_log(spark, folder)
     pos = snapshot(log, interval_ms).where(F.col("batch_time_ms") == F.lit(int(batch_time_ms)).cast("bigint"))
-    if pos.isEmpty():
-        raise LookupError(f"batch {batch_time_ms} is not a batch of the derived ledger")
-    return S.from_positions(log, pos, "from_offset", ["topic", "partition", "offset", "key", "value"]).select(
-        *decoded_message())
+    return S.from_positions(log, pos, "from_offset", ["topic", "partition", "offset", "key", "value"],
+                            required=True).select(*decoded_message())
 
 
 # Key and value come out as bytes here; the check decodes them.

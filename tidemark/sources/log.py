@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tidemark.functions.starts import clean_topics, parse_start
 from tidemark.operators.guards import broadcast_if_small
-from tidemark.operators.ledger import current_ledger, require_batch
+from tidemark.operators.ledger import batch_entries, current_ledger
 from tidemark.operators.log import messages, of_topics
 
 LOG_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
@@ -38,20 +38,31 @@ def start_positions_as_of(log: DataFrame, start_time_ms: int) -> DataFrame:
                     F.coalesce(F.col("_last") + 1, F.col("_first")).alias("start_offset")))
 
 
-def from_positions(log: DataFrame, positions: DataFrame, pos_col: str, cols=LOG_COLUMNS) -> DataFrame:
+def from_positions(log: DataFrame, positions: DataFrame, pos_col: str, cols=LOG_COLUMNS,
+                   required: bool = False) -> DataFrame:
     """Distinct messages of the positioned partitions at or above their position.
 
-    Only partitions present in ``positions`` are read (an inner join).
+    Only partitions present in ``positions`` are read (an inner join). Up to
+    LITERAL_POSITION_LIMIT positions are read to the driver once: they become
+    a literal filter the Parquet scan can use and a broadcast table of known
+    size. More positions are counted and broadcast only under the size bound.
+    With ``required``, an empty position table raises ``LookupError``.
     """
-    n = positions.count()
     pos = positions.select("topic", "partition", F.col(pos_col).alias("_start"))
+    head = pos.limit(LITERAL_POSITION_LIMIT + 1).collect()
+    if required and not head:
+        raise LookupError("no start positions: the batch was never recorded")
     rows = log
-    if 0 < n <= LITERAL_POSITION_LIMIT:
-        got = pos.collect()
+    if len(head) <= LITERAL_POSITION_LIMIT:
+        if not head:
+            return messages(log.limit(0), *cols)
         exact = [(F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"]) &
-                 (F.col("offset") >= r["_start"]) for r in got]
+                 (F.col("offset") >= r["_start"]) for r in head]
         rows = rows.where(reduce(lambda a, b: a | b, exact))
-    picked = rows.join(broadcast_if_small(pos, n), ["topic", "partition"]).where(F.col("offset") >= F.col("_start"))
+        side = F.broadcast(log.sparkSession.createDataFrame(head, pos.schema))
+    else:
+        side = broadcast_if_small(pos, pos.count())
+    picked = rows.join(side, ["topic", "partition"]).where(F.col("offset") >= F.col("_start"))
     return messages(picked, *cols)
 
 
@@ -63,21 +74,21 @@ def read_latest(log: DataFrame, topics, start_time_ms: int, cols=LOG_COLUMNS) ->
 
 
 def batch_positions(ledger: DataFrame, consumer: str, batch_time_ms: int) -> DataFrame:
-    """Current ledger rows of one recorded batch; raises when it was never recorded."""
-    return require_batch(current_ledger(ledger), consumer, batch_time_ms)
+    """Current ledger rows of one recorded batch (empty when never recorded)."""
+    return batch_entries(current_ledger(ledger), consumer, batch_time_ms)
 
 
 def replay_from_batch(log: DataFrame, ledger: DataFrame, consumer: str, batch_time_ms: int,
                       cols=LOG_COLUMNS) -> DataFrame:
     """Re-read from a recorded batch: each stored partition restarts at its
     ``from_offset``, so the named batch is delivered again (at-least-once)."""
-    return from_positions(log, batch_positions(ledger, consumer, batch_time_ms), "from_offset", cols)
+    return from_positions(log, batch_positions(ledger, consumer, batch_time_ms), "from_offset", cols, required=True)
 
 
 def replay_after_batch(log: DataFrame, ledger: DataFrame, consumer: str, batch_time_ms: int,
                        cols=LOG_COLUMNS) -> DataFrame:
     """Resume after a batch known to have finished: restart at ``until_offset``."""
-    return from_positions(log, batch_positions(ledger, consumer, batch_time_ms), "until_offset", cols)
+    return from_positions(log, batch_positions(ledger, consumer, batch_time_ms), "until_offset", cols, required=True)
 
 
 def read_from_start(log: DataFrame, ledger: DataFrame, consumer: str, topics, start,
