@@ -61,9 +61,12 @@ def late_messages(log: DataFrame) -> DataFrame:
     m = chunked_messages(log, "timestamp")
     inner = (Window.partitionBy("topic", "partition", "_c").orderBy("offset")
              .rowsBetween(Window.unboundedPreceding, -1))
-    m = m.withColumn("_prior_in", F.max("timestamp").over(inner))
+    m = (m.withColumn("_prior_in", F.max("timestamp").over(inner))
+         .withColumn("_mx", F.max("timestamp").over(Window.partitionBy("topic", "partition", "_c"))))
+    # Chunk maxima come from the same shuffled messages; the prefix over
+    # earlier chunks is a window over one row per chunk.
     earlier = Window.partitionBy("topic", "partition").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = (m.groupBy("topic", "partition", "_c").agg(F.max("timestamp").alias("_mx"))
+    chunks = (m.groupBy("topic", "partition", "_c").agg(F.max("_mx").alias("_mx"))
               .withColumn("_prior_chunks", F.max("_mx").over(earlier)).drop("_mx"))
     j = m.join(chunks, ["topic", "partition", "_c"])
     prior = F.greatest(F.col("_prior_in"), F.col("_prior_chunks"))
