@@ -12,9 +12,10 @@ from tidemark.functions.batches import ms_to_timestamp
 from tidemark.functions.starts import DIGITS
 from tidemark.schemas import LEDGER_KEY
 
-# A consumer's batch list is read to the driver to lay out the fill grid; it
-# holds one value per recorded batch (about 9,000 a year for hourly batches).
-MAX_BATCHES_ON_DRIVER = 200_000
+# A consumer's batch list is read to the driver to lay out the fill grid (one
+# value per recorded batch, about 9,000 a year for hourly batches); it enters
+# the plan in literal slices of this many values.
+BATCH_SLICE = 50_000
 
 
 def current_ledger(ledger: DataFrame) -> DataFrame:
@@ -158,18 +159,17 @@ def fill_idle(current: DataFrame, partitions: DataFrame, consumer: str) -> DataF
     the carry is a window over ledger rows of one partition.
     """
     mine = current.where(F.col("consumer") == F.lit(consumer))
-    batches = mine.select("batch_time_ms").distinct()
     topics = mine.select("topic").distinct()
     parts = partitions.join(topics, "topic", "left_semi")
-    nb = batches.count()
-    all_batches = F.sort_array(F.collect_list("batch_time_ms"))
-    batch_list = batches.agg(all_batches.alias("b"))
-    if nb > MAX_BATCHES_ON_DRIVER:
-        raise ValueError("too many batches to fill in one pass; fill a time range at a time")
-    blist = batch_list.first()["b"] if nb else []
-    grid = parts.select("topic", "partition", "first_offset",
-                        F.explode(F.array(*[F.lit(b).cast("bigint") for b in blist]) if blist
-                                  else F.array().cast("array<bigint>")).alias("batch_time_ms"))
+    blist = [r[0] for r in mine.select("batch_time_ms").distinct().orderBy("batch_time_ms").collect()]
+    # The batch list is laid out as literal arrays of at most BATCH_SLICE values;
+    # longer lists give several slices, each exploded against every partition.
+    slices = [blist[i:i + BATCH_SLICE] for i in range(0, len(blist), BATCH_SLICE)] or [[]]
+    grid = None
+    for sl in slices:
+        arr = F.array(*[F.lit(b).cast("bigint") for b in sl]) if sl else F.array().cast("array<bigint>")
+        part = parts.select("topic", "partition", "first_offset", F.explode(arr).alias("batch_time_ms"))
+        grid = part if grid is None else grid.unionByName(part)
     j = grid.join(mine.select("batch_time_ms", "topic", "partition", "from_offset", "until_offset"),
                   ["batch_time_ms", "topic", "partition"], "left")
     w = (Window.partitionBy("topic", "partition").orderBy("batch_time_ms")
