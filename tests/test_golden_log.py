@@ -23,6 +23,7 @@ def _ts(ms):
 
 @pytest.fixture(scope="module")
 def log(spark):
+    # made up for the test, including the invalid UTF-8 bytes
     rows = [
         (None, b"v0", "a", 0, 0, _ts(1000), 0),
         (b"k1", None, "a", 0, 1, _ts(2000), 0),

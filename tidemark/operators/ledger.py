@@ -23,11 +23,14 @@ def current_ledger(ledger: DataFrame) -> DataFrame:
 
     ``writes`` is the number of distinct ``written_at`` values of the key. Ties
     on ``written_at`` resolve to the larger range, so the result is
-    deterministic. One partial-plus-final aggregation, no sort.
+    deterministic. Two partial-plus-final aggregations, no sort: the first
+    folds the writes of one key and time, the second picks the newest.
     """
-    newest = F.max(F.struct("written_at", "from_offset", "until_offset")).alias("w")
-    return (ledger.groupBy(*LEDGER_KEY)
-            .agg(newest, F.count_distinct("written_at").alias("writes"))
+    per_write = (ledger.groupBy(*LEDGER_KEY, "written_at")
+                 .agg(F.max(F.struct("from_offset", "until_offset")).alias("r")))
+    newest = F.max(F.struct("written_at", "r.from_offset", "r.until_offset")).alias("w")
+    return (per_write.groupBy(*LEDGER_KEY)
+            .agg(newest, F.count("*").alias("writes"))
             .select(*LEDGER_KEY, "w.from_offset", "w.until_offset", "w.written_at", "writes"))
 
 

@@ -26,6 +26,11 @@ def read(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LEDGER_COLUMNS)
 
 
+def read_consumer(spark, path: str, consumer: str) -> DataFrame:
+    """The ledger rows of one consumer; the filter prunes the other consumers' folders."""
+    return read(spark, path).where(F.col("consumer") == consumer)
+
+
 def snapshot_entries(snapshot: DataFrame, consumer: str) -> DataFrame:
     """Ledger rows of a consumer from a snapshot of (batch, topic, partition) ranges."""
     return snapshot.select(F.lit(consumer).alias("consumer"), "batch_time_ms", "topic", "partition",

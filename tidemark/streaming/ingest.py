@@ -33,12 +33,17 @@ def stamp(stream: DataFrame) -> DataFrame:
 
 
 def previous_positions(spark, ledger_path: str, consumer: str, before_ms: int):
-    """Ranges of the consumer's latest recorded batch before ``before_ms``, or None."""
+    """Ranges of the consumer's latest recorded batch before ``before_ms``, or None.
+
+    The ledger is partitioned by consumer and batch, so the filters prune to
+    one consumer's folders and then to the single latest batch before any
+    file is read.
+    """
     try:
-        ledger = ledger_table.read(spark, ledger_path)
+        mine = ledger_table.read_consumer(spark, ledger_path, consumer)
     except Exception:
         return None
-    mine = ledger.where((F.col("consumer") == consumer) & (F.col("batch_time_ms") < F.lit(before_ms)))
+    mine = mine.where(F.col("batch_time_ms") < F.lit(before_ms))
     last = mine.agg(F.max("batch_time_ms")).first()[0]
     if last is None:
         return None
