@@ -8,7 +8,7 @@ from tidemark.functions.starts import topic_tokens
 from tidemark.operators import ledger as L
 from tidemark.operators import reports as R
 from tidemark.operators.guards import broadcast_if_small
-from tidemark.operators.log import messages, snapshot
+from tidemark.operators.log import batch_bounds, messages
 from tidemark.operators.positions import count_below
 from tidemark.plans.log_jobs import SNAPSHOT_SQL
 from tidemark.plans.params import (CONSUMER, CURRENT_LEDGER_SQL, INTERVAL_MS, MESSAGES_SQL, MID_MONTH_MS,
@@ -104,10 +104,21 @@ FROM {MSG} m JOIN p ON p.topic = m.topic AND p."partition" = m."partition" WHERE
 
 def derived_replay_slice(spark: SparkSession, folder: str, interval_ms: int = INTERVAL_MS,
                          batch_time_ms: int = MID_MONTH_MS) -> DataFrame:
-    """Derive the snapshot ledger of the stored log, then replay from one batch of it."""
+    """Replay the stored log from one batch of the snapshot ledger derived from it.
+
+    A snapshot batch's from_offset is 1 + the largest offset among messages of
+    earlier batches (the partition's first offset when there are none), which
+    is the end as of ``batch_time_ms - interval_ms``. So the positions come
+    from one aggregation over the log, without laying out the whole snapshot.
+    Raises ``LookupError`` when the time is not a batch of the snapshot.
+    """
     log = tables.topic_log(spark, folder)
-    pos = snapshot(log, interval_ms).where(F.col("batch_time_ms") == F.lit(int(batch_time_ms)).cast("bigint"))
-    return S.from_positions(log, pos, "from_offset", ["topic", "partition", "offset", "key", "value"],
+    lo, hi = batch_bounds(log, interval_ms)
+    t = int(batch_time_ms)
+    if lo is None or t < lo or t > hi or t % interval_ms:
+        raise LookupError(f"batch {batch_time_ms} is not a batch of the derived ledger")
+    pos = S.start_positions_as_of(log, t - interval_ms)
+    return S.from_positions(log, pos, "start_offset", ["topic", "partition", "offset", "key", "value"],
                             required=True).select(*decoded_message())
 
 
