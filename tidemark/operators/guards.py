@@ -15,11 +15,3 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint ``df`` for broadcast when its measured ``rows`` fit under ``limit``."""
     return F.broadcast(df) if rows <= limit else df
-
-
-def checked_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when it is
-    measured to have at most ``limit`` rows."""
-    n = small.count()
-    return big.join(broadcast_if_small(small, n, limit), on, how)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tidemark.operators.chunks import CHUNK, chunk_of, chunked_messages
 
-__all__ = ["CHUNK", "count_below", "partition_totals"]
+__all__ = ["CHUNK", "count_below"]
 
 
 def count_below(msgs: DataFrame, positions: DataFrame, pos_col) -> DataFrame:
@@ -64,10 +64,3 @@ def count_below(msgs: DataFrame, positions: DataFrame, pos_col) -> DataFrame:
         *[F.max(F.when(F.col("_k") == k, F.col("below"))).alias(f"below_{c}") for k, c in enumerate(cols)],
         F.max("total").alias("total"))
     return per_row.select("_row.*", *[f"below_{c}" for c in cols], "total")
-
-
-def partition_totals(msgs: DataFrame) -> DataFrame:
-    """Per partition: distinct messages, first offset and 1 + last offset."""
-    return msgs.groupBy("topic", "partition").agg(
-        F.count("*").alias("messages"), F.min("offset").alias("first_offset"),
-        (F.max("offset") + 1).alias("log_end"))
