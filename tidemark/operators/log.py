@@ -14,9 +14,18 @@ from tidemark.schemas import POSITION
 
 
 def messages(log: DataFrame, *cols: str) -> DataFrame:
-    """Distinct messages by (topic, partition, offset), with ``cols`` kept."""
+    """Distinct messages by (topic, partition, offset), with ``cols`` kept.
+
+    Rows repeated at one log position are copies of one message, so the
+    distinct rows of the kept columns are the distinct messages. Grouping on
+    the whole row keeps the de-duplication a hash aggregation (with map-side
+    partial aggregation) even when key and value bytes are kept, where a
+    pick-one-row aggregate over binary columns would sort twice. Positions
+    whose copies disagree are a data error that ``sinks.log_table.split_clean``
+    quarantines.
+    """
     keep = POSITION + [c for c in cols if c not in POSITION]
-    return log.select(*keep).dropDuplicates(POSITION)
+    return log.select(*keep).distinct()
 
 
 def of_topics(log: DataFrame, topics) -> DataFrame:

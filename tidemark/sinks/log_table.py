@@ -55,7 +55,7 @@ def merge_new_positions(delivered: DataFrame, sink: DataFrame, path: str, stagin
     adds nothing. The new rows are first written to ``staging`` so the append
     reads a fixed input, not the table it grows. Returns the rows inserted.
     """
-    new = delivered.dropDuplicates(POSITION).join(sink.select(*POSITION), POSITION, "left_anti")
+    new = delivered.distinct().join(sink.select(*POSITION), POSITION, "left_anti")
     new.select(*sink.columns).write.mode("overwrite").parquet(staging)
     staged = delivered.sparkSession.read.parquet(staging).select(*sink.columns)
     n = staged.count()

@@ -77,7 +77,7 @@ def ledgered_batch_writer(consumer: str, interval_ms: int, ledger_path: str, sin
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.dropDuplicates(POSITION).persist()
+        rows = batch.distinct().persist()
         try:
             first = rows.select(BATCH_TS).first()
             if first is None:
