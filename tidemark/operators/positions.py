@@ -12,6 +12,7 @@ positions sorted in among the messages of that chunk.
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tidemark.operators.chunks import CHUNK, chunk_of, chunked_messages
+from tidemark.sinks.storage import shared_base
 
 __all__ = ["CHUNK", "count_below"]
 
@@ -26,17 +27,22 @@ def count_below(msgs: DataFrame, positions: DataFrame, pos_col) -> DataFrame:
     same pass over the messages and the counts come out as ``below_<column>``.
     """
     cols = [pos_col] if isinstance(pos_col, str) else list(pos_col)
+    shared_base(positions.sparkSession)
     keep = positions.columns
     row = F.struct(*keep).alias("_row")
     pos = None
     for k, c in enumerate(cols):
         one = positions.select("topic", "partition", F.col(c).cast("bigint").alias("_o"), F.lit(k).alias("_k"), row)
         pos = one if pos is None else pos.unionByName(one)
-    pos = pos.withColumn("_c", chunk_of(F.col("_o")))
+    # Positions are read three times below; they are materialised once in the
+    # shared checkpoint folder (one row per position, never the messages).
+    pos = pos.withColumn("_c", chunk_of(F.col("_o"))).checkpoint(eager=True)
     m = chunked_messages(msgs).select("topic", "partition", "_c", F.col("offset").alias("_o"))
 
-    # Chunk totals, with every chunk that holds a position present (count 0 if empty).
-    chunk_n = m.groupBy("topic", "partition", "_c").agg(F.count("*").alias("_n"))
+    # Chunk totals, with every chunk that holds a position present (count 0 if
+    # empty). Counting ``_o`` keeps the same columns as the per-message branch,
+    # so both reuse one shuffle of the messages.
+    chunk_n = m.groupBy("topic", "partition", "_c").agg(F.count("_o").alias("_n"))
     marked = pos.select("topic", "partition", "_c").distinct().withColumn("_n", F.lit(0).cast("bigint"))
     chunks = chunk_n.unionByName(marked).groupBy("topic", "partition", "_c").agg(F.sum("_n").alias("_n"))
     earlier = Window.partitionBy("topic", "partition").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)

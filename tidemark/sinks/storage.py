@@ -15,18 +15,19 @@ _local_base = {}
 
 
 def shared_base(spark: SparkSession) -> str:
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for job output; also makes it the RDD checkpoint folder."""
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if base:
-        return base.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    key = spark.sparkContext.applicationId
-    if key not in _local_base:
-        _local_base[key] = tempfile.mkdtemp(prefix="tidemark-")
-        spark.sparkContext.setCheckpointDir(_local_base[key])
-    return _local_base[key]
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        key = sc.applicationId
+        if key not in _local_base:
+            _local_base[key] = tempfile.mkdtemp(prefix="tidemark-")
+        base = _local_base[key]
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base.rstrip("/")
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
