@@ -64,3 +64,24 @@ def test_unpack_undoes_pack(spark, rows):
     back = L.unpack_ranges(L.pack_ranges(cur)).drop("idx")
     plain = cur.select("consumer", "batch_time_ms", "topic", "partition", "from_offset", "until_offset")
     assert back.exceptAll(plain).isEmpty() and plain.exceptAll(back).isEmpty()
+
+
+@SETTINGS
+@given(rows=log_rows)
+def test_each_message_in_exactly_one_range_and_replays_cover_the_log(spark, rows):
+    from tidemark.sources.log import replay_from_batch
+
+    log = _log(spark, rows)
+    snap = snapshot(log, 10_000)
+    ranges = snap.collect()
+    msgs = [(r["topic"], r["partition"], r["offset"]) for r in log.select("topic", "partition", "offset").collect()]
+    for t, p, o in msgs:
+        hits = [r for r in ranges if (r["topic"], r["partition"]) == (t, p) and r["from_offset"] <= o < r["until_offset"]]
+        assert len(hits) == 1
+    ledger = snap.select(F.lit("c").alias("consumer"), "*", F.current_timestamp().alias("written_at"))
+    for b in sorted({r["batch_time_ms"] for r in ranges})[:3]:
+        starts = {(r["topic"], r["partition"]): r["from_offset"] for r in ranges if r["batch_time_ms"] == b}
+        replayed = {(r["topic"], r["partition"], r["offset"])
+                    for r in replay_from_batch(log, ledger, "c", b).select("topic", "partition", "offset").collect()}
+        before = {m for m in msgs if m[2] < starts[(m[0], m[1])]}
+        assert before | replayed == set(msgs) and not (before & replayed)
