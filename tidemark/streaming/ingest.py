@@ -71,9 +71,30 @@ def preview_text(rows: DataFrame, n: int = 10, order=("topic", "partition", "off
     return "\n".join(f"{r['topic']}/{r['partition']}@{r['offset']}: {r['key']!r} {r['value']!r}" for r in shown)
 
 
+STATE_SCHEMA = "topic string, partition int, until_offset bigint"
+
+
 def ledgered_batch_writer(consumer: str, interval_ms: int, ledger_path: str, sink_path: str,
                           seeds: DataFrame = None, after_write=None, preview_rows: int = 10):
-    """The ``foreachBatch`` callback of a ledgered ingest."""
+    """The ``foreachBatch`` callback of a ledgered ingest.
+
+    A batch's ranges (one row per partition) are computed once and read to the
+    driver, then written to the ledger from that copy, so the ledger write never
+    reads the table it writes. Within one run the last batch's ends are kept
+    as the next batch's starts; after a restart the state comes from the
+    consumer's latest recorded batch before the retried one.
+    """
+    last = {}
+
+    def state_before(spark, t, rows):
+        if last.get("t") is not None and last["t"] < t:
+            return spark.createDataFrame(last["ends"], STATE_SCHEMA)
+        state = previous_positions(spark, ledger_path, consumer, t)
+        if state is not None:
+            return state
+        if seeds is not None:
+            return seeds
+        return spark.createDataFrame([], STATE_SCHEMA)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -83,13 +104,11 @@ def ledgered_batch_writer(consumer: str, interval_ms: int, ledger_path: str, sin
             if first is None:
                 return
             t = first[0]
-            state = previous_positions(spark, ledger_path, consumer, t)
-            if state is None:
-                state = seeds if seeds is not None else rows.limit(0).select("topic", "partition",
-                                                                            F.col("offset").alias("until_offset"))
-            ranges = batch_ranges(rows, state)
-            entries = ranges.select(F.lit(consumer).alias("consumer"), F.lit(t).cast("bigint").alias("batch_time_ms"),
-                                    "topic", "partition", "from_offset", "until_offset")
+            ranges = batch_ranges(rows, state_before(spark, t, rows)).collect()
+            entries = spark.createDataFrame(
+                [(consumer, t, r["topic"], r["partition"], r["from_offset"], r["until_offset"]) for r in ranges],
+                "consumer string, batch_time_ms bigint, topic string, partition int, "
+                "from_offset bigint, until_offset bigint")
             ledger_table.write_batches(entries, ledger_path)
             data = decoded_rows(rows, interval_ms)
             (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -97,6 +116,7 @@ def ledgered_batch_writer(consumer: str, interval_ms: int, ledger_path: str, sin
             log.info("batch %s (%s):\n%s", batch_id, t, preview_text(data, preview_rows))
             if after_write is not None:
                 after_write(batch_id)
+            last.update(t=t, ends=[(r["topic"], r["partition"], r["until_offset"]) for r in ranges])
         finally:
             rows.unpersist()
 
