@@ -12,6 +12,7 @@ from tidemark.functions.batches import batch_time_ms
 from tidemark.functions.decode import utf8_text
 from tidemark.operators.log import active_ranges, messages, snapshot
 from tidemark.operators.chunks import chunked_messages
+from tidemark.operators.ledger import audit_chain
 from tidemark.operators.positions import count_below
 from tidemark.schemas import POSITION
 
@@ -166,3 +167,14 @@ def snapshot_vs_active(log: DataFrame, interval_ms: int) -> DataFrame:
     return j.select("batch_time_ms", F.col("full_rows").cast("bigint").alias("full_rows"),
                     F.coalesce(F.col("active_rows"), F.lit(0)).cast("bigint").alias("active_rows"),
                     (F.col("_parts") - F.coalesce(F.col("_active"), F.lit(0))).cast("bigint").alias("dropped_partitions"))
+
+
+def chain_break_messages(current: DataFrame, log: DataFrame) -> DataFrame:
+    """For every gap or overlap between consecutive recorded ranges, the stored
+    messages inside it: never delivered (gap) or delivered twice (overlap)."""
+    breaks = (audit_chain(current)
+              .withColumn("_lo", F.least("prev_until", "from_offset"))
+              .withColumn("_hi", F.greatest("prev_until", "from_offset")))
+    counted = count_below(log, breaks, ["_lo", "_hi"])
+    return counted.select("consumer", "topic", "partition", "batch_time_ms", "kind", "missed",
+                          (F.col("below__hi") - F.col("below__lo")).alias("messages"))

@@ -164,6 +164,27 @@ GROUP BY c.consumer, c.batch_time_ms, c.topic, c."partition", c.from_offset, c.u
 """
 
 
+def ledger_gap_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored messages inside every gap (never delivered) or overlap (delivered
+    twice) between a consumer's consecutive recorded ranges of a partition."""
+    return R.chain_break_messages(L.current_ledger(tables.offset_ledger(spark, folder)),
+                                  tables.topic_log(spark, folder))
+
+
+GAP_MESSAGES_SQL = f"""
+WITH p AS (SELECT *, lag(until_offset) OVER w AS prev_until
+           FROM {CUR} c WINDOW w AS (PARTITION BY consumer, topic, "partition" ORDER BY batch_time_ms)),
+b AS (SELECT consumer, topic, "partition", batch_time_ms, from_offset, prev_until,
+        CASE WHEN from_offset > prev_until THEN 'gap' ELSE 'overlap' END AS kind, from_offset - prev_until AS missed
+      FROM p WHERE prev_until IS NOT NULL AND from_offset <> prev_until),
+m AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_log)
+SELECT b.consumer, b.topic, b."partition", b.batch_time_ms, b.kind, b.missed, count(m."offset") AS messages
+FROM b LEFT JOIN m ON m.topic = b.topic AND m."partition" = b."partition"
+  AND m."offset" >= least(b.prev_until, b.from_offset) AND m."offset" < greatest(b.prev_until, b.from_offset)
+GROUP BY ALL
+"""
+
+
 def replay_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
     """For every recorded row: messages before it plus the replay from it make the partition."""
     return R.replay_coverage(L.current_ledger(tables.offset_ledger(spark, folder)), tables.topic_log(spark, folder))
