@@ -66,9 +66,13 @@ def test_encode_round_trip(lines):
     assert parsed.select("line_id", *fields).exceptAll(back).isEmpty()
 
 
-def test_keywords_match_whole_words_ignoring_case(lines):
+def test_keywords_match_whole_words_ignoring_case(lines, spark):
     assert [r["line_id"] for r in D.keyword_filter(lines, ["commute"]).collect()] == [1]
     assert D.keyword_filter(lines, ["comm"]).count() == 0
+    # made-up lines: full case folding makes these equal
+    folded = spark.createDataFrame([(1, "f", '{"text":"Broken STRASSE sign"}'), (2, "f", '{"text":"die Straße."}')],
+                                   "line_id long, file_name string, value string")
+    assert sorted(r["line_id"] for r in D.keyword_filter(folded, ["straße"]).collect()) == [1, 2]
 
 
 def test_created_at_forms(lines):

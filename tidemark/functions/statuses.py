@@ -134,6 +134,22 @@ def created_at_form(text: Column) -> Column:
     return F.when(us.isNotNull(), F.lit("us")).when(iso.isNotNull(), F.lit("iso"))
 
 
+def fold_case(text: Column) -> Column:
+    """Case-fold text: upper- then lower-casing applies the full Unicode
+    mappings, so 'Straße' and 'STRASSE' fold alike, as do ligatures.
+
+    The optimizer rewrites lower(upper(x)) to lower(x); passing the upper-cased
+    text through an explicit collation keeps both steps.
+    """
+    upper = F.collate(F.upper(text), "UNICODE")
+    return F.collate(F.lower(upper), "UTF8_BINARY")
+
+
+def fold_word(word: str) -> str:
+    """The same folding for a word given in Python."""
+    return word.upper().lower()
+
+
 def words(text: Column) -> Column:
-    """Lower-cased words: text split at every character that is not a letter or digit."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Case-folded words: text split at every character that is not a letter or digit."""
+    return F.filter(F.split(fold_case(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")

@@ -85,7 +85,7 @@ def encode_json(parsed: DataFrame, fields=PARSED_FIELDS) -> DataFrame:
 
 def keyword_filter(lines: DataFrame, keywords) -> DataFrame:
     """Statuses whose text holds any keyword as a whole word, ignoring case."""
-    kws = sorted({k.lower() for k in keywords if k})
+    kws = sorted({S.fold_word(k) for k in keywords if k})
     if not kws:
         raise ValueError("give at least one keyword")
     v = object_lines(lines)
