@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.functions.starts import start_kind, start_time_ms
 from tidemark.operators import ledger as L
-from tidemark.operators.log import messages, partition_starts
+from tidemark.operators.log import partition_starts
 from tidemark.plans.params import CONSUMER, CURRENT_LEDGER_SQL, MIDDLE_BATCH_SQL, middle_batch
 from tidemark.sources import tables
 
@@ -206,7 +206,7 @@ WHERE consumer = '{CONSUMER}' AND batch_time_ms = {MIDDLE_BATCH_SQL.format(consu
 
 def ledger_fill_idle(spark: SparkSession, folder: str, consumer: str = "legacy-direct") -> DataFrame:
     """An active-only ledger completed with empty ranges for idle partitions."""
-    parts = partition_starts(messages(tables.topic_log(spark, folder)))
+    parts = partition_starts(tables.topic_log(spark, folder))
     return L.fill_idle(_current(spark, folder), parts, consumer)
 
 
