@@ -47,3 +47,8 @@ def test_no_python_evaluation(spark, folder, job):
 def test_ordered_scans_are_split_by_offset_chunk(spark, folder):
     plan = plan_of(log_jobs.late_message_report(spark, folder))
     assert "hashpartitioning(topic" in plan and "_c" in plan
+
+
+def test_payload_rows_pass_repeated_positions_through_a_broadcast_anti_join(spark, folder):
+    plan = plan_of(log_jobs.decode_messages(spark, folder))
+    assert "LeftAnti" in plan and "BroadcastHashJoin" in plan
