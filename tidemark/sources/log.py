@@ -3,9 +3,10 @@
 Start modes mirror a log consumer's options: from each partition's first
 retained offset (``beginning``), from each partition's end as of a time
 (``latest``), or from the positions a recorded batch stored in the ledger
-(replay). The ledger's positions are one row per partition: they are measured,
-broadcast when under the size bound, and also turned into a coarse literal
-filter (topics and the lowest start offset) that reaches the Parquet scan.
+(replay). The ledger's positions are one row per partition. A few of them are
+read to the driver and written out as an exact literal filter (topic,
+partition and lowest offset per partition) that reaches the Parquet scan; many
+are measured and broadcast only under the size bound.
 """
 
 from functools import reduce
