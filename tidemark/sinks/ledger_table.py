@@ -17,7 +17,8 @@ def write_batches(entries: DataFrame, path: str) -> None:
     rows = entries
     if "written_at" not in rows.columns:
         rows = rows.withColumn("written_at", F.current_timestamp())
-    (rows.select(*LEDGER_COLUMNS).write.mode("overwrite")
+    # One task per (consumer, batch): each batch's entry is a single file.
+    (rows.select(*LEDGER_COLUMNS).repartition("consumer", "batch_time_ms").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("consumer", "batch_time_ms").parquet(path))
 

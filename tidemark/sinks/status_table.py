@@ -20,19 +20,24 @@ def align(rows: DataFrame) -> DataFrame:
     return rows.select(*STATUS_COLUMNS).to(STATUS_TABLE_SCHEMA)
 
 
+def _by_batch(rows: DataFrame) -> DataFrame:
+    """Aligned rows, one task per (run, batch) so each batch lands as one file."""
+    return align(rows).repartition(*PARTITIONS)
+
+
 def create(rows: DataFrame, path: str) -> None:
     """Create (or replace) the table with ``rows``."""
-    align(rows).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
+    _by_batch(rows).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
 
 
 def append(rows: DataFrame, path: str) -> None:
     """Add rows as new files; existing partitions are not rewritten."""
-    align(rows).write.mode("append").partitionBy(*PARTITIONS).parquet(path)
+    _by_batch(rows).write.mode("append").partitionBy(*PARTITIONS).parquet(path)
 
 
 def replace_batches(rows: DataFrame, path: str) -> None:
     """Write rows so that every (run_name, batch_id) present replaces its partition."""
-    (align(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_by_batch(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(path))
 
 
