@@ -27,3 +27,38 @@ CASES = [
 def test_matches_sql(spark, data_dir, folder, job, sql):
     path = os.path.join(data_dir, folder)
     assert_same(job(spark, path), duck(path), sql)
+
+
+def _top_level_fields(schema: str):
+    """Top-level member names of an OBJECT<...> schema string."""
+    inner = schema[len("OBJECT<"):-1]
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(inner + ","):
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            part = inner[start:i].strip()
+            if part:
+                names.append(part.split(":")[0].strip().strip("`"))
+            start = i + 1
+    return set(names)
+
+
+def test_inferred_schema_covers_every_member(spark, data_dir):
+    import json
+
+    path = os.path.join(data_dir, "sf0.01")
+    got = {r["file_name"]: (r["objects"], _top_level_fields(r["schema"]))
+           for r in D.json_schema_infer(spark, path).collect()}
+    expected = {}
+    for name, value in duck(path).sql("SELECT file_name, value FROM feed_lines").fetchall():
+        try:
+            obj = json.loads(value) if value is not None else None
+        except ValueError:
+            continue
+        if isinstance(obj, dict):
+            n, keys = expected.get(name, (0, set()))
+            expected[name] = (n + 1, keys | set(obj))
+    assert got == expected
