@@ -85,3 +85,15 @@ def test_each_message_in_exactly_one_range_and_replays_cover_the_log(spark, rows
                     for r in replay_from_batch(log, ledger, "c", b).select("topic", "partition", "offset").collect()}
         before = {m for m in msgs if m[2] < starts[(m[0], m[1])]}
         assert before | replayed == set(msgs) and not (before & replayed)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(blobs=st.lists(st.binary(max_size=12), min_size=1, max_size=200))
+def test_decoding_matches_the_replacement_rule(spark, blobs):
+    from tidemark.functions.decode import utf8_text
+
+    fixed = [b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"\xc0\xaf", b"\xe2\x82", b"a\xffb", b"\xf0\x9f\x9a\xb2"]
+    data = [(i, bytearray(b)) for i, b in enumerate(blobs + fixed)]
+    df = spark.createDataFrame(data, "i int, b binary")
+    got = {r["i"]: r["s"] for r in df.select("i", utf8_text(F.col("b")).alias("s")).collect()}
+    assert got == {i: bytes(b).decode("utf-8", "replace") for i, b in data}
