@@ -68,3 +68,31 @@ def test_repair_rewrites_only_partitions_with_copies(spark, data_dir):
     kept = {p for r, _, fs in os.walk(table) for f in fs if f.endswith(".parquet")
             for p in [os.path.relpath(r, table)] if before.get(p) == os.path.getmtime(os.path.join(r, f))}
     assert len(kept) >= len(before) - dirty
+
+
+def test_archive_load_quarantines_and_reruns_replace(spark):
+    import datetime as dt
+    import tempfile
+
+    from tidemark.schemas import LOG_SCHEMA
+    from tidemark.sinks import log_table
+
+    ts = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    # made-up rows: one clean message twice, then each kind of invalid row
+    rows = [
+        (b"k", b"v", "t", 0, 1, ts, 0), (b"k", b"v", "t", 0, 1, ts, 0),
+        (b"k", b"v", None, 0, 2, ts, 0),
+        (b"k", b"v", "t", 0, -3, ts, 0),
+        (b"k", b"v", "t", 0, 4, ts, 7),
+        (b"a", b"v", "t", 0, 5, ts, 0), (b"b", b"v", "t", 0, 5, ts, 0),
+    ]
+    log = spark.createDataFrame([(bytearray(k), bytearray(v), *r) for k, v, *r in rows], LOG_SCHEMA)
+    clean, rejected = log_table.split_clean(log)
+    assert [r["offset"] for r in clean.collect()] == [1]
+    reasons = sorted((r["offset"], r["reason"]) for r in rejected.collect())
+    assert reasons == [(-3, "negative_position"), (2, "missing_position"), (4, "bad_timestamp_type"),
+                       (5, "conflicting_copies"), (5, "conflicting_copies")]
+    path = tempfile.mkdtemp(prefix="archive-") + "/log"
+    log_table.write_archive(clean, path)
+    log_table.write_archive(clean, path)
+    assert log_table.read_declared(spark, path).count() == 1
