@@ -12,10 +12,6 @@ from tidemark.functions.batches import ms_to_timestamp
 from tidemark.functions.starts import DIGITS
 from tidemark.schemas import LEDGER_KEY
 
-# A consumer's batch list is read to the driver to lay out the fill grid (one
-# value per recorded batch, about 9,000 a year for hourly batches); it enters
-# the plan in literal slices of this many values.
-BATCH_SLICE = 50_000
 
 
 def current_ledger(ledger: DataFrame) -> DataFrame:
@@ -151,6 +147,19 @@ def lookup(current: DataFrame, pairs: DataFrame) -> DataFrame:
     return current.join(pairs, ["consumer", "batch_time_ms"], "left_semi")
 
 
+def index_in_order(df: DataFrame, col: str, name: str = "_i") -> DataFrame:
+    """Number the distinct values of ``col`` 0, 1, 2, ... in ascending order.
+
+    The values are range-partitioned and sorted across the cluster, and each
+    partition numbers its rows after the counts of the partitions before it,
+    so no single task or the driver holds the whole list.
+    """
+    values = df.select(col).distinct()
+    spark = df.sparkSession
+    ordered = values.orderBy(col).rdd.map(lambda r: r[0]).zipWithIndex()
+    return spark.createDataFrame(ordered, f"{col} bigint, {name} bigint")
+
+
 def fill_idle(current: DataFrame, partitions: DataFrame, consumer: str) -> DataFrame:
     """Complete one consumer's active-only ledger with its idle partitions.
 
@@ -158,28 +167,38 @@ def fill_idle(current: DataFrame, partitions: DataFrame, consumer: str) -> DataF
     batch of the consumer gets a row for every partition of the topics it
     recorded; missing rows are filled with an empty range at the end of the
     consumer's latest earlier row for that partition (or the partition's first
-    offset). The grid is made by exploding each partition's batch list, and
-    the carry is a window over ledger rows of one partition.
+    offset). The consumer's batches are numbered in time order; each recorded
+    row then fills the batch numbers up to the partition's next recorded row,
+    and the numbers before a partition's first row get its first offset. The
+    filled rows are generated by exploding number ranges, never by pairing
+    every batch with every partition.
     """
-    mine = current.where(F.col("consumer") == F.lit(consumer))
-    topics = mine.select("topic").distinct()
-    parts = partitions.join(topics, "topic", "left_semi")
-    blist = [r[0] for r in mine.select("batch_time_ms").distinct().orderBy("batch_time_ms").collect()]
-    # The batch list is laid out as literal arrays of at most BATCH_SLICE values;
-    # longer lists give several slices, each exploded against every partition.
-    slices = [blist[i:i + BATCH_SLICE] for i in range(0, len(blist), BATCH_SLICE)] or [[]]
-    grid = None
-    for sl in slices:
-        arr = F.array(*[F.lit(b).cast("bigint") for b in sl]) if sl else F.array().cast("array<bigint>")
-        part = parts.select("topic", "partition", "first_offset", F.explode(arr).alias("batch_time_ms"))
-        grid = part if grid is None else grid.unionByName(part)
-    j = grid.join(mine.select("batch_time_ms", "topic", "partition", "from_offset", "until_offset"),
-                  ["batch_time_ms", "topic", "partition"], "left")
-    w = (Window.partitionBy("topic", "partition").orderBy("batch_time_ms")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    carried = F.coalesce(F.last("until_offset", ignorenulls=True).over(w), F.col("first_offset"))
-    filled = F.col("from_offset").isNull()
-    return j.select("batch_time_ms", "topic", "partition",
-                    F.when(filled, carried).otherwise(F.col("from_offset")).alias("from_offset"),
-                    F.when(filled, carried).otherwise(F.col("until_offset")).alias("until_offset"),
-                    filled.alias("filled"))
+    mine = current.where(F.col("consumer") == F.lit(consumer)).select(
+        "batch_time_ms", "topic", "partition", "from_offset", "until_offset")
+    parts = partitions.join(mine.select("topic").distinct(), "topic", "left_semi")
+    indexed = index_in_order(mine, "batch_time_ms")
+    n = indexed.agg(F.max("_i")).first()[0]
+    if n is None:
+        return mine.withColumn("filled", F.lit(False)).limit(0)
+    n_batches = F.lit(n + 1).cast("bigint")
+
+    rec = mine.join(parts.select("topic", "partition"), ["topic", "partition"], "left_semi").join(
+        indexed, "batch_time_ms")
+    nxt = F.lead("_i").over(Window.partitionBy("topic", "partition").orderBy("_i"))
+    rec = rec.withColumn("_next", F.coalesce(nxt, n_batches))
+
+    def span(lo, hi):
+        return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
+
+    after = rec.select("topic", "partition", F.col("until_offset").alias("_carry"),
+                       F.explode(span(F.col("_i") + 1, F.col("_next") - 1)).alias("_i"))
+    first = rec.groupBy("topic", "partition").agg(F.min("_i").alias("_first"))
+    before = (parts.join(first, ["topic", "partition"], "left")
+              .select("topic", "partition", F.col("first_offset").alias("_carry"),
+                      F.explode(span(F.lit(0).cast("bigint"), F.coalesce("_first", n_batches) - 1)).alias("_i")))
+    filled = (after.unionByName(before).join(indexed, "_i")
+              .select("batch_time_ms", "topic", "partition", F.col("_carry").alias("from_offset"),
+                      F.col("_carry").alias("until_offset"), F.lit(True).alias("filled")))
+    kept = rec.select("batch_time_ms", "topic", "partition", "from_offset", "until_offset",
+                      F.lit(False).alias("filled"))
+    return kept.unionByName(filled)
