@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from tidemark.functions.batches import batch_time_ms
 from tidemark.functions.decode import utf8_text
 from tidemark.operators.log import active_ranges, messages, snapshot
-from tidemark.operators.chunks import chunked_messages
+from tidemark.operators.chunks import chunk_of, chunked_messages
 from tidemark.operators.ledger import audit_chain
 from tidemark.operators.positions import count_below
 from tidemark.schemas import POSITION
@@ -178,3 +178,22 @@ def chain_break_messages(current: DataFrame, log: DataFrame) -> DataFrame:
     counted = count_below(log, breaks, ["_lo", "_hi"])
     return counted.select("consumer", "topic", "partition", "batch_time_ms", "kind", "missed",
                           (F.col("below__hi") - F.col("below__lo")).alias("messages"))
+
+
+def chain_break_rows(current: DataFrame, log: DataFrame) -> DataFrame:
+    """The stored messages inside every gap between consecutive recorded
+    ranges: the messages a consumer never delivered, bytes unchanged.
+
+    Each gap is cut into the offset chunks it spans and joined to the messages
+    on (topic, partition, chunk), then filtered to the gap, so a long gap in a
+    hot partition spreads over many tasks and no gap is paired with a whole
+    partition.
+    """
+    gaps = audit_chain(current).where(F.col("kind") == "gap").select(
+        "consumer", "batch_time_ms", "topic", "partition", F.col("prev_until").alias("_lo"),
+        F.col("from_offset").alias("_hi"))
+    spans = gaps.withColumn("_c", F.explode(F.sequence(chunk_of(F.col("_lo")), chunk_of(F.col("_hi") - 1))))
+    msgs = chunked_messages(log, "timestamp", "key", "value")
+    j = msgs.join(spans, ["topic", "partition", "_c"])
+    return (j.where((F.col("offset") >= F.col("_lo")) & (F.col("offset") < F.col("_hi")))
+            .select("consumer", "batch_time_ms", "topic", "partition", "offset", "timestamp", "key", "value"))

@@ -185,6 +185,24 @@ GROUP BY ALL
 """
 
 
+def replay_lost_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored messages inside every ledger gap, bytes unchanged, as the
+    input of a targeted re-delivery of what a consumer skipped."""
+    return R.chain_break_rows(L.current_ledger(tables.offset_ledger(spark, folder)),
+                              tables.topic_log(spark, folder))
+
+
+LOST_MESSAGES_SQL = f"""
+WITH p AS (SELECT *, lag(until_offset) OVER w AS prev_until
+           FROM {CUR} c WINDOW w AS (PARTITION BY consumer, topic, "partition" ORDER BY batch_time_ms)),
+g AS (SELECT consumer, batch_time_ms, topic, "partition", prev_until, from_offset FROM p
+      WHERE prev_until IS NOT NULL AND from_offset > prev_until)
+SELECT g.consumer, g.batch_time_ms, m.topic, m."partition", m."offset", m."timestamp", m.key, m.value
+FROM g JOIN {MSG} m ON m.topic = g.topic AND m."partition" = g."partition"
+  AND m."offset" >= g.prev_until AND m."offset" < g.from_offset
+"""
+
+
 def replay_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
     """For every recorded row: messages before it plus the replay from it make the partition."""
     return R.replay_coverage(L.current_ledger(tables.offset_ledger(spark, folder)), tables.topic_log(spark, folder))
