@@ -37,6 +37,7 @@ CASES = [
     (R.replay_coverage_check, R.REPLAY_COVERAGE_SQL, ()),
     (R.ledger_gap_messages, R.GAP_MESSAGES_SQL, ()),
     (R.replay_lost_messages, R.LOST_MESSAGES_SQL, ()),
+    (R.consumer_delivery_counts, R.DELIVERY_COUNTS_SQL, ()),
     (R.replay_snapshot_vs_active, R.SNAPSHOT_VS_ACTIVE_SQL, ()),
     (R.restart_request_replay, R.REQUEST_REPLAY_SIZE_SQL, ()),
     (R.topic_list_normalize, R.TOPIC_LISTS_SQL, ()),

@@ -197,3 +197,36 @@ def chain_break_rows(current: DataFrame, log: DataFrame) -> DataFrame:
     j = msgs.join(spans, ["topic", "partition", "_c"])
     return (j.where((F.col("offset") >= F.col("_lo")) & (F.col("offset") < F.col("_hi")))
             .select("consumer", "batch_time_ms", "topic", "partition", "offset", "timestamp", "key", "value"))
+
+
+# Stands beyond any offset, closing the last segment of a sweep.
+OFFSET_CEILING = 1 << 62
+
+
+def delivery_counts(current: DataFrame, log: DataFrame) -> DataFrame:
+    """Per consumer and partition: stored messages its recorded ranges
+    delivered never, exactly once, or more than once.
+
+    A sweep over the range ends (+1 at each from_offset, -1 at each
+    until_offset) splits the offset line into segments of constant coverage;
+    the messages of each segment are counted below its two ends with the
+    chunked counter. Only ledger-sized rows are ordered; no message is paired
+    with a range.
+    """
+    key = ["consumer", "topic", "partition"]
+    rng = current.where(F.col("from_offset") < F.col("until_offset"))
+    marks = (rng.select(*key, F.col("from_offset").alias("o"), F.lit(1).alias("d"))
+             .unionByName(rng.select(*key, F.col("until_offset").alias("o"), F.lit(-1).alias("d"))))
+    pairs = current.select(*key).distinct()
+    edges = (pairs.select(*key, F.lit(0).cast("bigint").alias("o"), F.lit(0).alias("d"))
+             .unionByName(pairs.select(*key, F.lit(OFFSET_CEILING).cast("bigint").alias("o"), F.lit(0).alias("d"))))
+    points = marks.unionByName(edges).groupBy(*key, "o").agg(F.sum("d").alias("d"))
+    w = Window.partitionBy(*key).orderBy("o")
+    segs = (points.withColumn("cov", F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("o_end", F.lead("o").over(w)).where(F.col("o_end").isNotNull()))
+    counted = count_below(log, segs.select(*key, "o", "o_end", "cov"), ["o", "o_end"])
+    n = F.col("below_o_end") - F.col("below_o")
+    return (counted.groupBy(*key)
+            .agg(F.sum(F.when(F.col("cov") == 0, n).otherwise(0)).alias("never"),
+                 F.sum(F.when(F.col("cov") == 1, n).otherwise(0)).alias("once"),
+                 F.sum(F.when(F.col("cov") > 1, n).otherwise(0)).alias("repeated")))

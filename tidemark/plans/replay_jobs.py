@@ -203,6 +203,29 @@ FROM g JOIN {MSG} m ON m.topic = g.topic AND m."partition" = g."partition"
 """
 
 
+def consumer_delivery_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per consumer and partition: stored messages its recorded ranges delivered
+    never, exactly once, or more than once (replays and overlaps)."""
+    return R.delivery_counts(L.current_ledger(tables.offset_ledger(spark, folder)),
+                             tables.topic_log(spark, folder))
+
+
+DELIVERY_COUNTS_SQL = f"""
+WITH cur AS {CUR}, cp AS (SELECT DISTINCT consumer, topic, "partition" FROM cur),
+m AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_log),
+cov AS (SELECT cp.consumer, cp.topic, cp."partition", m."offset", count(c.from_offset) AS k
+        FROM cp JOIN m ON m.topic = cp.topic AND m."partition" = cp."partition"
+        LEFT JOIN cur c ON c.consumer = cp.consumer AND c.topic = cp.topic AND c."partition" = cp."partition"
+          AND m."offset" >= c.from_offset AND m."offset" < c.until_offset
+        GROUP BY ALL),
+a AS (SELECT consumer, topic, "partition", count(*) FILTER (WHERE k = 0) AS never,
+        count(*) FILTER (WHERE k = 1) AS once, count(*) FILTER (WHERE k > 1) AS repeated FROM cov GROUP BY ALL)
+SELECT cp.consumer, cp.topic, cp."partition", COALESCE(a.never, 0) AS never, COALESCE(a.once, 0) AS once,
+  COALESCE(a.repeated, 0) AS repeated
+FROM cp LEFT JOIN a ON a.consumer = cp.consumer AND a.topic = cp.topic AND a."partition" = cp."partition"
+"""
+
+
 def replay_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
     """For every recorded row: messages before it plus the replay from it make the partition."""
     return R.replay_coverage(L.current_ledger(tables.offset_ledger(spark, folder)), tables.topic_log(spark, folder))
