@@ -15,6 +15,7 @@ batch ended, so the state survives restarts and lost executors.
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, functions as F
 
 from tidemark.functions.batches import batch_time_ms
@@ -41,7 +42,7 @@ def previous_positions(spark, ledger_path: str, consumer: str, before_ms: int):
     """
     try:
         mine = ledger_table.read_consumer(spark, ledger_path, consumer)
-    except Exception:
+    except AnalysisException:
         return None
     mine = mine.where(F.col("batch_time_ms") < F.lit(before_ms))
     last = mine.agg(F.max("batch_time_ms")).first()[0]
