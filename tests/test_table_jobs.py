@@ -96,3 +96,21 @@ def test_archive_load_quarantines_and_reruns_replace(spark):
     log_table.write_archive(clean, path)
     log_table.write_archive(clean, path)
     assert log_table.read_declared(spark, path).count() == 1
+
+
+def test_writing_a_ledger_batch_twice_leaves_one_entry(spark):
+    import tempfile
+
+    from tidemark.sinks import ledger_table
+
+    path = tempfile.mkdtemp(prefix="ledger-") + "/ledger"
+    first = spark.createDataFrame([("c", 10, "t", 0, 0, 5), ("c", 10, "t", 1, 3, 3), ("c", 20, "t", 0, 5, 9)],
+                                  "consumer string, batch_time_ms bigint, topic string, partition int, "
+                                  "from_offset bigint, until_offset bigint")
+    ledger_table.write_batches(first, path)
+    retry = first.where("batch_time_ms = 20").selectExpr("consumer", "batch_time_ms", "topic", "partition",
+                                                         "from_offset", "until_offset + 1 AS until_offset")
+    ledger_table.write_batches(retry, path)
+    ledger_table.write_batches(retry, path)
+    rows = sorted(tuple(r) for r in ledger_table.read(spark, path).drop("written_at").collect())
+    assert rows == [("c", 10, "t", 0, 0, 5), ("c", 10, "t", 1, 3, 3), ("c", 20, "t", 0, 5, 10)]
