@@ -52,3 +52,11 @@ def test_ordered_scans_are_split_by_offset_chunk(spark, folder):
 def test_payload_rows_pass_repeated_positions_through_a_broadcast_anti_join(spark, folder):
     plan = plan_of(log_jobs.decode_messages(spark, folder))
     assert "LeftAnti" in plan and "BroadcastHashJoin" in plan
+
+
+def test_every_named_job_is_reachable_from_the_command_line():
+    from tidemark.__main__ import named_jobs
+
+    jobs = named_jobs()
+    assert {"ledger_audit", "replay_from_batch", "feed_parse", "ledgered_ingest_replay"} <= set(jobs)
+    assert len(jobs) >= 60
