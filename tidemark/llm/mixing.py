@@ -7,6 +7,7 @@ squares, so that the domains' expected tokens meet their targets. A step reads
 all documents and sends one number per domain to the driver.
 """
 
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -14,9 +15,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tidemark.llm.staging import staged
 from tidemark.llm.tokens import tokenizer
+from tidemark.llm.words import Memo
 
-# Standard errors by which a token must favour a domain to count as evidence.
-EVIDENCE = 4.0
+# Letters of a word's stem, and the numbers that stems are hashed to.
+STEM, STEMS = 5, 1 << 20
+# Log odds from which a stem is evidence for a domain, and the documents of the domain that must have it.
+EVIDENCE, LEAST_SEEN = 3.0, 5
 # Steps of the fit, and the relative change of the expected tokens at which it ends.
 STEPS, CLOSE = 30, 1e-4
 # Rates this near to a whole number count as that number, so a document is not dropped for rounding.
@@ -24,69 +28,87 @@ NEARLY_WHOLE = 0.1
 
 
 class Classifier(NamedTuple):
-    """Log odds of each domain: ``bias``, and ``weights[token]`` for each token that is evidence."""
+    """Log odds by domain: ``prior``, ``weights[stem]`` where a stem is evidence, and ``without`` any evidence."""
 
     domains: list[str]
-    bias: np.ndarray
+    prior: np.ndarray
     weights: dict[int, np.ndarray]
+    without: np.ndarray
+
+
+def _stem(word: str) -> int:
+    """A number for a word's first letters, which inflected forms share."""
+    return zlib.crc32(word[:STEM].encode("utf-8", "surrogatepass")) % STEMS
+
+
+_stems = Memo(_stem)
 
 
 def tokenized(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, n_tokens, tokens): each text's token count with its end, and its distinct tokens. Null counts as empty."""
+    """(key, n_tokens, stems): each text's token count with its end, and its distinct stems. Null counts as empty."""
     import pandas as pd
 
-    @F.pandas_udf("n_tokens bigint, tokens array<int>")
+    @F.pandas_udf("n_tokens bigint, stems array<int>")
     def encode(texts: pd.Series) -> pd.DataFrame:
-        ids = [np.frombuffer(one, "<u4") for one in tokenizer(path).ids(texts)]
-        return pd.DataFrame({"n_tokens": [len(one) + 1 for one in ids],
-                             "tokens": [np.unique(one).astype(np.int32) for one in ids]})
+        stems = [list(set(map(_stems.__getitem__, set((one or "").lower().split())))) for one in texts]
+        return pd.DataFrame({"n_tokens": [len(one) // 4 + 1 for one in tokenizer(path).ids(texts)],
+                             "stems": [np.array(one, np.int32) for one in stems]})
 
     return docs.select(docs[key], encode(docs[text]).alias("t")).select(key, "t.*")
 
 
 def fit_classifier(documents: DataFrame, labels: DataFrame, key: str = "doc_id") -> Classifier:
-    """Counts in how many labelled documents of each domain every token occurs, and keeps those that are evidence.
+    """Finds the stems that are far more frequent in one domain, from all labelled documents.
 
     ``labels`` has the key and a ``domain``; rows without either are ignored.
-    The counts cover all labelled documents, and their number is bounded by the
-    tokenizer's vocabulary.
+    Only counts by stem and domain reach the driver, at most STEMS for each domain.
     """
-    labelled = documents.join(labels.where("domain IS NOT NULL").select(key, "domain"), key)
+    labelled = staged(documents.join(labels.where("domain IS NOT NULL").select(key, "domain"), key)
+                      .select("domain", "stems"), "labelled-documents")
     sizes = {r.domain: r.n for r in labelled.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     domains = sorted(sizes)
     if not domains:
         raise ValueError("no document has a domain label")
-    counts = labelled.select("domain", F.explode("tokens").alias("token")).groupBy("token", "domain").agg(
-        F.count("*").alias("n")).toPandas()
-    table = np.zeros((int(counts["token"].max() if len(counts) else 0) + 1, len(domains)))
-    np.add.at(table, (counts["token"].to_numpy(), counts["domain"].map(domains.index).to_numpy(int)), counts["n"].to_numpy())
+    counts = labelled.select("domain", F.explode("stems").alias("stem")).groupBy("stem", "domain").agg(
+        F.count("*").alias("n")).where(F.col("n") >= LEAST_SEEN).toPandas()
+    stems, at = np.unique(counts["stem"].to_numpy(), return_inverse=True)
+    seen = np.zeros((len(stems), len(domains)))
+    seen[at, counts["domain"].map(domains.index).to_numpy(int)] = counts["n"].to_numpy()
     total = np.array([sizes[d] for d in domains], float)
-    inside, outside = table + 0.5, table.sum(axis=1, keepdims=True) - table + 0.5
-    missing, others_missing = total - table + 0.5, (total.sum() - total) + 1 - outside + 0.5
-    odds = np.log(inside / missing) - np.log(outside / others_missing)
-    error = np.sqrt(1 / inside + 1 / missing + 1 / outside + 1 / others_missing)
-    tokens = np.flatnonzero((odds / error).max(axis=1) >= EVIDENCE)
-    share = inside[tokens] / (total + 1)
-    bias = np.log(total / total.sum()) + np.log1p(-share).sum(axis=0)
-    return Classifier(domains, bias, dict(zip(tokens.tolist(), np.log(share / (1 - share)))))
-
-
-def degrees(tokens: Column, classifier: Classifier) -> Column:
-    """How far a document with these distinct tokens belongs to each domain; the degrees add up to 1."""
+    odds = np.log((seen + 0.5) / (total + 1)) - np.log(
+        (seen.sum(axis=1, keepdims=True) - seen + 0.5) / (total.sum() - total + 1))
+    odds = np.where((odds >= EVIDENCE) & (seen >= LEAST_SEEN), odds, 0.0)
+    weights = {int(stem): row for stem, row in zip(stems, odds) if row.any()}
+    found = labelled.select("domain", _evidence(F.col("stems"), weights, len(domains)).alias("e"))
+    none = found.groupBy("domain").agg(*[F.count_if(F.col("e")[i] == 0) for i in range(len(domains))]).collect()
+    none = np.array([list(r[1:]) for r in sorted(none, key=lambda r: r[0])], float)
+    own, others = none.diagonal(), none.sum(axis=0) - none.diagonal()
+    without = np.log((own + 0.5) / (total + 1)) - np.log((others + 0.5) / (total.sum() - total + 1))
+    return Classifier(domains, np.log(total / total.sum()), weights, without)
+
+
+def _evidence(stems: Column, weights: dict[int, np.ndarray], n: int) -> Column:
+    """For each domain the sum of the weights of a document's stems."""
     import pandas as pd
 
-    known = np.zeros((max(classifier.weights, default=0) + 2, len(classifier.domains)))
-    for token, weight in classifier.weights.items():
-        known[token] = weight
-    bias = classifier.bias
+    nothing = np.zeros(n)
 
     @F.pandas_udf("array<double>")
-    def classify(documents: pd.Series) -> pd.Series:
-        score = np.array([bias + known[np.minimum(one, len(known) - 1)].sum(axis=0) for one in documents])
-        score = np.exp(score - score.max(axis=1, keepdims=True))
-        return pd.Series(list(score / score.sum(axis=1, keepdims=True)))
+    def add(documents: pd.Series) -> pd.Series:
+        return pd.Series([sum((weights[s] for s in one.tolist() if s in weights), nothing) for one in documents])
+
+    return add(stems)
+
 
-    return classify(tokens)
+def degrees(stems: Column, classifier: Classifier) -> Column:
+    """How far a document with these stems belongs to each domain; the degrees add up to 1."""
+    n = len(classifier.domains)
+    odds = lambda e: F.array(*[F.when(e[i] == 0, float(classifier.without[i])).otherwise(e[i]) + float(classifier.prior[i])
+                               for i in range(n)])
+    strength = F.transform(F.array(_evidence(stems, classifier.weights, n)), odds)[0]
+    powers = F.transform(F.array(strength), lambda o: F.transform(o, lambda x: F.exp(x - F.array_max(o))))[0]
+    return F.transform(F.array(powers), lambda p: F.transform(
+        p, lambda x: x / F.aggregate(p, F.lit(0.0), lambda total, y: total + y)))[0]
 
 
 def fit_rates(documents: DataFrame, weights: list[float]) -> Column:
@@ -135,7 +157,7 @@ def mixed_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float], p
     classifier = fit_classifier(documents, labels, key)
     if unknown := set(weights) - set(classifier.domains):
         raise ValueError(f"no document is labelled {sorted(unknown)}")
-    documents = staged(documents.select(key, "n_tokens", degrees(F.col("tokens"), classifier).alias("degrees")),
+    documents = staged(documents.select(key, "n_tokens", degrees(F.col("stems"), classifier).alias("degrees")),
                        "document-domains")
     rate = fit_rates(documents, [weights.get(d, 0.0) for d in classifier.domains])
     names = F.array(*map(F.lit, classifier.domains))
