@@ -79,9 +79,8 @@ def _identified(text: Column, size: int) -> Column:
 
     @F.pandas_udf("n_shingles bigint, set_id bigint")
     def make(texts: pd.Series) -> pd.DataFrame:
-        found = [shingle_set(one, size) for one in texts]
-        return pd.DataFrame({"n_shingles": [len(e) for e in found],
-                             "set_id": pd.array([set_id(e) for e in found], "Int64")})
+        found = [(len(e), set_id(e)) for e in (shingle_set(one, size) for one in texts)]
+        return pd.DataFrame(found, columns=["n_shingles", "set_id"]).astype("Int64")
 
     return make(text)
 
@@ -92,9 +91,8 @@ def _signed(text: Column, size: int, percent: int) -> Column:
 
     @F.pandas_udf("set_id bigint, signatures array<bigint>")
     def make(texts: pd.Series) -> pd.DataFrame:
-        found = [shingle_set(one, size) for one in texts]
-        return pd.DataFrame({"set_id": pd.array([set_id(e) for e in found], "Int64"),
-                             "signatures": [signatures(e, percent).view(np.int64) for e in found]})
+        found = [(set_id(e), signatures(e, percent).view(np.int64)) for e in (shingle_set(one, size) for one in texts)]
+        return pd.DataFrame(found, columns=["set_id", "signatures"]).astype({"set_id": "Int64"})
 
     return make(text)
 

@@ -11,7 +11,7 @@ _HALF = np.uint64(32)
 class Memo(dict):
     """Remembers ``make(key)`` for up to ``room`` keys, then starts afresh."""
 
-    def __init__(self, make, room: int = 1_000_000):
+    def __init__(self, make, room: int = 300_000):
         super().__init__()
         self.make, self.room = make, room
 
@@ -22,9 +22,6 @@ class Memo(dict):
         return value
 
 
-_hashes = Memo(xxhash.xxh3_64_intdigest)
-
-
 def split_words(text: str | None) -> list[bytes]:
     """Maximal runs without space, tab, line feed, vertical tab, form feed or carriage return, A-Z
     lower-cased: the rules by which bytes are split and lower-cased."""
@@ -43,7 +40,7 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     words = split_words(text)
     if not words:
         return np.empty(0, np.uint64)
-    one = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    one = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     size = min(size, len(words))
     runs = len(words) - size + 1
     total = one[:runs]
