@@ -33,8 +33,14 @@ ISO_DATE_PATTERN = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 
 def parsed(value: Column) -> Column:
-    """The line as a VARIANT, null when it is not valid JSON."""
-    return F.try_parse_json(value)
+    """The line as a VARIANT, null when it is not one valid JSON value.
+
+    The parser stops after the first value. Text behind it breaks either a list
+    or an object made around the line, so both must be valid.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
+    return F.when(listed.isNotNull(), F.variant_get(member, "$.v", "variant"))
 
 
 def kind_of(v: Column, path: str) -> Column:

@@ -143,13 +143,15 @@ def range_counts(current: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def replay_coverage(current: DataFrame, log: DataFrame) -> DataFrame:
-    """For every recorded row: messages before its start, replayed from it, and total."""
+    """For every recorded row: messages before its start, replayed from it, and total, each counted on its own."""
     rows = current.select("consumer", "batch_time_ms", "topic", "partition", "from_offset")
-    c = count_below(log, rows, "from_offset")
-    replayed = F.col("total") - F.col("below")
-    return c.select("consumer", "batch_time_ms", "topic", "partition", F.col("below").alias("before"),
-                    replayed.alias("replayed"), "total",
-                    ((F.col("below") + replayed) == F.col("total")).alias("covered"))
+    key = ["consumer", "batch_time_ms", "topic", "partition"]
+    before = count_below(log, rows, "from_offset").select(*key, F.col("below").alias("before"), "total")
+    # Counted from the end of the log, the messages from a start on are those below it.
+    from_end = log.withColumn("offset", -F.col("offset"))
+    after = count_below(from_end, rows.withColumn("from_offset", 1 - F.col("from_offset")), "from_offset")
+    return before.join(after.select(*key, F.col("below").alias("replayed")), key).select(
+        *key, "before", "replayed", "total", (F.col("before") + F.col("replayed") == F.col("total")).alias("covered"))
 
 
 def snapshot_vs_active(log: DataFrame, interval_ms: int) -> DataFrame:

@@ -30,10 +30,18 @@ def ledger_write(spark: SparkSession, folder: str, consumer: str = CONSUMER,
     path = job_folder(spark, "ledger") + "/ledger"
     ledger_table.write_batches(current_ledger(tables.offset_ledger(spark, folder)).drop("writes"), path)
     entries = ledger_table.snapshot_entries(snapshot(tables.topic_log(spark, folder), interval_ms), consumer)
-    ledger_table.write_batches(entries, path)
+    ledger_table.write_batches(with_other_entries(entries, current_ledger(tables.offset_ledger(spark, folder))), path)
     return ledger_table.read(spark, path).drop("written_at")
 
 
+def with_other_entries(entries: DataFrame, current: DataFrame) -> DataFrame:
+    """``entries`` and the current rows of their batches for partitions they lack, as a batch is replaced as a whole."""
+    batch = ["consumer", "batch_time_ms"]
+    others = (current.join(entries.select(*batch).distinct(), batch, "left_semi")
+              .join(entries, [*batch, "topic", "partition"], "left_anti"))
+    return entries.withColumn("written_at", F.current_timestamp()).unionByName(others.drop("writes"))
+
+
 def log_archive_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the stored log with its declared schema into a clean table by topic.
 

@@ -8,6 +8,7 @@ leaves every other batch untouched, so a retried batch never adds copies.
 from pyspark.sql import DataFrame, functions as F
 
 from tidemark.schemas import LEDGER_SCHEMA
+from tidemark.sinks.storage import read_written
 
 LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
 
@@ -24,7 +25,8 @@ def write_batches(entries: DataFrame, path: str) -> None:
 
 
 def read(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*LEDGER_COLUMNS)
+    """The ledger's rows, none before its first write. Consumer names stay text, whatever they look like."""
+    return read_written(spark, path, LEDGER_SCHEMA).select(*LEDGER_COLUMNS)
 
 
 def read_consumer(spark, path: str, consumer: str) -> DataFrame:

@@ -9,7 +9,8 @@ machine-local folder is not visible to every executor.
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 _local_base = {}
 
@@ -30,6 +31,16 @@ def shared_base(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows a job has written to ``path`` so far: none before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of job ``name`` under the shared base."""
     return f"{shared_base(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"

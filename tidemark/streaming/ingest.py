@@ -13,9 +13,6 @@ state: a batch starts each partition where the consumer's previous recorded
 batch ended, so the state survives restarts and lost executors.
 """
 
-import logging
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, functions as F
 
 from tidemark.functions.batches import batch_time_ms
@@ -23,7 +20,6 @@ from tidemark.functions.decode import utf8_text
 from tidemark.schemas import POSITION
 from tidemark.sinks import ledger_table
 
-log = logging.getLogger(__name__)
 
 BATCH_TS = "_batch_ts"
 
@@ -40,11 +36,7 @@ def previous_positions(spark, ledger_path: str, consumer: str, before_ms: int):
     one consumer's folders and then to the single latest batch before any
     file is read.
     """
-    try:
-        mine = ledger_table.read_consumer(spark, ledger_path, consumer)
-    except AnalysisException:
-        return None
-    mine = mine.where(F.col("batch_time_ms") < F.lit(before_ms))
+    mine = ledger_table.read_consumer(spark, ledger_path, consumer).where(F.col("batch_time_ms") < F.lit(before_ms))
     last = mine.agg(F.max("batch_time_ms")).first()[0]
     if last is None:
         return None
@@ -114,7 +106,7 @@ def ledgered_batch_writer(consumer: str, interval_ms: int, ledger_path: str, sin
             data = decoded_rows(rows, interval_ms)
             (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("micro_batch_ms").parquet(sink_path))
-            log.info("batch %s (%s):\n%s", batch_id, t, preview_text(data, preview_rows))
+            print(f"batch {batch_id} ({t}):\n{preview_text(data, preview_rows)}")
             if after_write is not None:
                 after_write(batch_id)
             last.update(t=t, ends=[(r["topic"], r["partition"], r["until_offset"]) for r in ranges])
