@@ -11,7 +11,7 @@ END_ID = 1
 # Characters encoded together, which bounds what one step holds in memory.
 _STEP_CHARS = 1 << 21
 # Distinct parts a worker process remembers.
-_ROOM = 600_000
+_ROOM = 300_000
 
 _open: dict[str, "PartTokenizer"] = {}
 
