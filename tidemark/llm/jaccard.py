@@ -80,7 +80,8 @@ def _identified(text: Column, size: int) -> Column:
     @F.pandas_udf("n_shingles bigint, set_id bigint")
     def make(texts: pd.Series) -> pd.DataFrame:
         found = [(len(e), set_id(e)) for e in (shingle_set(one, size) for one in texts)]
-        return pd.DataFrame(found, columns=["n_shingles", "set_id"]).astype("Int64")
+        # Built as whole numbers at once: a detour by floats, which a null causes, would change ids.
+        return pd.DataFrame({"n_shingles": [n for n, _ in found], "set_id": pd.array([i for _, i in found], "Int64")})
 
     return make(text)
 
@@ -92,7 +93,7 @@ def _signed(text: Column, size: int, percent: int) -> Column:
     @F.pandas_udf("set_id bigint, signatures array<bigint>")
     def make(texts: pd.Series) -> pd.DataFrame:
         found = [(set_id(e), signatures(e, percent).view(np.int64)) for e in (shingle_set(one, size) for one in texts)]
-        return pd.DataFrame(found, columns=["set_id", "signatures"]).astype({"set_id": "Int64"})
+        return pd.DataFrame({"set_id": pd.array([i for i, _ in found], "Int64"), "signatures": [s for _, s in found]})
 
     return make(text)
 
