@@ -116,7 +116,8 @@ def pack(docs: DataFrame, path: str, limits: Limits = Limits(), text: str = "tex
     its end token; repeated rows are packed each on their own; a null key stays
     null. ``ids`` holds little-endian unsigned 32-bit numbers.
     """
-    texts = docs.select(docs[key].cast("bigint").alias("k"), docs[text].alias("t"),
+    # pandas turns whole numbers beside a null into floats, so keys travel as text.
+    texts = docs.select(docs[key].cast("string").alias("k"), docs[text].alias("t"),
                         *([docs[prompt].alias("p")] if prompt else []))
     end = np.array([END_ID], "<u4").tobytes()
 
@@ -151,13 +152,13 @@ def pack(docs: DataFrame, path: str, limits: Limits = Limits(), text: str = "tex
             for rows in out(last):
                 if rows:
                     frame = pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
-                    frame["doc_id"] = frame["doc_id"].astype("Int64")
+                    frame["doc_id"] = pd.array([row[0] for row in rows], "Int64")
                     yield frame
 
         for batch in batches:
             for at in range(0, len(batch), WINDOW):
                 some = batch.iloc[at:at + WINDOW]
-                keys = [None if pd.isna(k) else int(k) for k in some["k"]]
+                keys = [None if k is None else int(k) for k in some["k"]]
                 before = list(encode(some["p"])) if prompt else [b""] * len(some)
                 ids = [p + t + end for p, t in zip(before, encode(some["t"]))]
                 numbers = list(range(number, number + len(some)))
