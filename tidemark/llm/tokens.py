@@ -1,7 +1,8 @@
 """Token ids and token counts by a tokenizer that never joins text across white space.
 
 Such a tokenizer gives a text the ids of its white-space separated parts, one
-after the other, so each distinct part is encoded once per worker process.
+after the other, so each distinct part is encoded once per worker process. It
+also ignores case and parts words from punctuation.
 """
 
 import os
@@ -11,7 +12,7 @@ END_ID = 1
 # Characters encoded together, which bounds what one step holds in memory.
 _STEP_CHARS = 1 << 21
 # Distinct parts a worker process remembers.
-_ROOM = 300_000
+_ROOM = 1_000_000
 
 _open: dict[str, "PartTokenizer"] = {}
 
@@ -27,14 +28,18 @@ class PartTokenizer:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, parts: set[str]) -> None:
+        """Encodes the parts not known yet: words without their last comma or full stop, and in lower case."""
         import numpy as np
 
-        new = list(parts.difference(self.known))
-        if len(self.known) + len(new) > _ROOM:
+        new = parts.difference(self.known)
+        if len(self.known) + 2 * len(new) > _ROOM:
             self.known.clear()
-            new = list(parts)
-        for part, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = np.array(got.ids, "<u4").tobytes()
+            new = parts
+        cut = {part: _word_and_stop(part) for part in new}
+        words = list({word for pair in cut.values() for word in pair}.difference(self.known))
+        for word, got in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.known[word] = np.array(got.ids, "<u4").tobytes()
+        self.known.update({part: self.known[word] + self.known[stop] for part, (word, stop) in cut.items()})
 
     def ids(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of every text, in order; a null text counts as an empty one."""
@@ -45,6 +50,12 @@ class PartTokenizer:
                 yield b"".join(map(self.known.__getitem__, parts))
 
 
+def _word_and_stop(part: str) -> tuple[str, str]:
+    """A part cut where the tokenizer cuts as well; special tokens, which have a <, keep their case."""
+    word, stop = (part[:-1], part[-1]) if part[-1:] in (".", ",") and part[-2:-1].isalpha() else (part, "")
+    return word.lower() if word.isascii() and "<" not in word else word, stop
+
+
 def _groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
     group, chars = [], 0
     for text in texts:
