@@ -8,6 +8,7 @@ import os
 import pytest
 
 from tidemark.plans import feed_jobs, ledger_jobs, log_jobs, replay_jobs
+from tidemark.sources.log import from_positions
 
 
 def plan_of(df):
@@ -28,6 +29,19 @@ def test_replay_pushes_offsets_and_broadcasts_positions(spark, folder):
     assert "BroadcastHashJoin" in plan
 
 
+def test_many_start_positions_still_push_an_offset_filter(spark, tmp_path):
+    rows = spark.range(1000).selectExpr(
+        "cast(null AS binary) AS key", "encode(cast(id AS string), 'utf-8') AS value", "if(id % 2 = 0, 'a', 'b') AS topic",
+        "cast(id % 100 AS int) AS partition", "id AS offset", "timestamp_millis(id) AS timestamp", "0 AS timestampType")
+    rows.write.parquet(str(tmp_path / "log"))
+    starts = spark.range(100).selectExpr("if(id % 2 = 0, 'a', 'b') AS topic", "cast(id AS int) AS partition",
+                                         "500 + id AS start_offset")
+    replay = from_positions(spark.read.parquet(str(tmp_path / "log")), starts, "start_offset")
+    scan = plan_of(replay).split("PushedFilters:")[1].split("\n")[0]
+    assert "GreaterThanOrEqual(offset,500)" in scan and "GreaterThanOrEqual(offset,501)" in scan
+    assert sorted(r.offset for r in replay.collect()) == list(range(500, 1000))
+
+
 def test_projection_reaches_the_scan(spark, folder):
     plan = plan_of(ledger_jobs.ledger_batch_times(spark, folder))
     assert "from_offset" not in plan.split("ReadSchema:")[1].split("\n")[0]

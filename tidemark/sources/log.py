@@ -6,7 +6,8 @@ retained offset (``beginning``), from each partition's end as of a time
 (replay). The ledger's positions are one row per partition. A few of them are
 read to the driver and written out as an exact literal filter (topic,
 partition and lowest offset per partition) that reaches the Parquet scan; many
-are measured and broadcast only under the size bound.
+give it the lowest offset of each topic, and are measured and broadcast only
+under the size bound.
 """
 
 from functools import reduce
@@ -46,7 +47,8 @@ def from_positions(log: DataFrame, positions: DataFrame, pos_col: str, cols=LOG_
     Only partitions present in ``positions`` are read (an inner join). Up to
     LITERAL_POSITION_LIMIT positions are read to the driver once: they become
     a literal filter the Parquet scan can use and a broadcast table of known
-    size. More positions are counted and broadcast only under the size bound.
+    size. More positions are counted and broadcast only under the size bound;
+    the scan then skips what lies below the lowest position of each topic.
     With ``required``, an empty position table raises ``LookupError``.
     """
     pos = positions.select("topic", "partition", F.col(pos_col).alias("_start"))
@@ -62,6 +64,11 @@ def from_positions(log: DataFrame, positions: DataFrame, pos_col: str, cols=LOG_
         rows = rows.where(reduce(lambda a, b: a | b, exact))
         side = F.broadcast(log.sparkSession.createDataFrame(head, pos.schema))
     else:
+        # One row for each topic that the consumer reads.
+        lowest = pos.groupBy("topic").agg(F.min("_start").alias("_start")).collect()
+        rows = rows.where(reduce(lambda a, b: a | b, [
+            (F.col("topic") == r["topic"]) & (F.col("offset") >= r["_start"]) for r in lowest if r["topic"] is not None
+            and r["_start"] is not None] or [F.lit(False)]))
         side = broadcast_if_small(pos, pos.count())
     picked = rows.join(side, ["topic", "partition"]).where(F.col("offset") >= F.col("_start"))
     return messages(picked, *cols)
