@@ -21,6 +21,8 @@ from tidemark.llm.words import Memo
 STEM, STEMS = 5, 1 << 20
 # Log odds from which a stem is evidence for a domain, and the documents of the domain that must have it.
 EVIDENCE, LEAST_SEEN = 3.0, 5
+# Labels that the classifier is fitted on at most; a hash of their keys picks them.
+SAMPLE = 50_000
 # Steps of the fit, and the relative change of the expected tokens at which it ends.
 STEPS, CLOSE = 30, 1e-4
 # Rates this near to a whole number count as that number, so a document is not dropped for rounding.
@@ -57,14 +59,17 @@ def tokenized(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text
     return docs.select(docs[key], encode(docs[text]).alias("t")).select(key, "t.*")
 
 
-def fit_classifier(documents: DataFrame, labels: DataFrame, key: str = "doc_id") -> Classifier:
-    """Finds the stems that are far more frequent in one domain, from all labelled documents.
+def fit_classifier(documents: DataFrame, labels: DataFrame, key: str = "doc_id", sample: int = SAMPLE) -> Classifier:
+    """Finds the stems that are far more frequent in one domain, from up to ``sample`` labelled documents.
 
     ``labels`` has the key and a ``domain``; rows without either are ignored.
-    Only counts by stem and domain reach the driver, at most STEMS for each domain.
+    So few labels fit into every task, so the documents are not shuffled. Only
+    counts by stem and domain reach the driver, at most STEMS for each domain.
     """
-    labelled = staged(documents.join(labels.where("domain IS NOT NULL").select(key, "domain"), key)
-                      .select("domain", "stems"), "labelled-documents")
+    known = labels.where(F.col(key).isNotNull() & F.col("domain").isNotNull()).select(key, "domain")
+    known = known.join(documents.select(key), key, "left_semi")
+    picked = staged(known.orderBy(F.xxhash64(key), key, "domain").limit(sample), "labels")
+    labelled = documents.join(F.broadcast(picked), key).select("domain", "stems")
     sizes = {r.domain: r.n for r in labelled.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     domains = sorted(sizes)
     if not domains:
