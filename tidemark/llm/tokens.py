@@ -7,12 +7,13 @@ also ignores case and parts words from punctuation.
 
 import os
 from collections.abc import Iterable, Iterator
+from struct import pack
 
 END_ID = 1
 # Characters encoded together, which bounds what one step holds in memory.
-_STEP_CHARS = 1 << 21
-# Distinct parts a worker process remembers.
-_ROOM = 1_000_000
+_STEP_CHARS = 1 << 20
+# Distinct parts a worker process learns before it forgets those that it has not met since the last time.
+_ROOM = 250_000
 
 _open: dict[str, "PartTokenizer"] = {}
 
@@ -25,20 +26,27 @@ class PartTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def _learn(self, parts: set[str]) -> None:
         """Encodes the parts not known yet: words without their last comma or full stop, and in lower case."""
-        import numpy as np
-
+        if len(self.known) > _ROOM:
+            self.earlier, self.known = self.known, {}
         new = parts.difference(self.known)
-        if len(self.known) + 2 * len(new) > _ROOM:
-            self.known.clear()
-            new = parts
-        cut = {part: _word_and_stop(part) for part in new}
-        words = list({word for pair in cut.values() for word in pair}.difference(self.known))
+        again = new.intersection(self.earlier)
+        self.known.update((part, self.earlier[part]) for part in again)
+        cut = {part: _word_and_stop(part) for part in new - again}
+        words = {word for pair in cut.values() for word in pair}.difference(self.known)
+        # Plain letters need no normalizing, so the model takes them as they are.
+        plain = {word for word in words if word.isascii() and word.isalpha()}
+        for word in plain:
+            ids = [token.id for token in self.model.tokenize(word)]
+            self.known[word] = pack(f"<{len(ids)}I", *ids)
+        words = list(words - plain)
         for word, got in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.known[word] = np.array(got.ids, "<u4").tobytes()
+            self.known[word] = pack(f"<{len(got)}I", *got.ids)
         self.known.update({part: self.known[word] + self.known[stop] for part, (word, stop) in cut.items()})
 
     def ids(self, texts: Iterable[str | None]) -> Iterator[bytes]:
