@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["topic_log", "offset_ledger", "feed_lines", "status_archive", "restart_requests"]
-JSON_COLUMNS = {"positions", "json"}
+JSON_COLUMNS = {"positions", "assigned", "json"}
 
 
 def duck(folder: str):

@@ -12,9 +12,11 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tidemark.plans import feed_jobs, ledger_jobs, log_jobs, replay_jobs, stream_jobs, table_jobs
+from tidemark.plans import (feed_jobs, ledger_jobs, log_jobs, replay_jobs, restart_jobs, station_jobs, stream_jobs,
+                            table_jobs)
 
-MODULES = [log_jobs, ledger_jobs, replay_jobs, feed_jobs, table_jobs, stream_jobs]
+MODULES = [log_jobs, ledger_jobs, replay_jobs, feed_jobs, table_jobs, stream_jobs, restart_jobs,
+           station_jobs]
 
 
 def named_jobs() -> dict:

@@ -87,6 +87,14 @@ def positions_json(current: DataFrame) -> DataFrame:
             .select("consumer", "batch_time_ms", F.to_json(F.map_from_entries(as_map)).alias("positions")))
 
 
+def assigned_json(current: DataFrame) -> DataFrame:
+    """The stored partitions of every batch as ``{"topic": [partition, ...]}`` JSON, in ascending order."""
+    per_topic = (current.groupBy("consumer", "batch_time_ms", "topic")
+                 .agg(F.array_sort(F.collect_set("partition")).alias("p")))
+    topics = F.map_from_entries(F.array_sort(F.collect_list(F.struct("topic", "p"))))
+    return per_topic.groupBy("consumer", "batch_time_ms").agg(F.to_json(topics).alias("assigned"))
+
+
 def inspect_batches(current: DataFrame) -> DataFrame:
     """Per (consumer, batch): range count, idle ranges, span and the third range."""
     packed = pack_ranges(current).withColumnRenamed("ranges", "_list")
