@@ -63,9 +63,9 @@ def test_ordered_scans_are_split_by_offset_chunk(spark, folder):
     assert "hashpartitioning(topic" in plan and "_c" in plan
 
 
-def test_payload_rows_pass_repeated_positions_through_a_broadcast_anti_join(spark, folder):
-    plan = plan_of(log_jobs.decode_messages(spark, folder))
-    assert "LeftAnti" in plan and "BroadcastHashJoin" in plan
+def test_messages_are_read_and_shuffled_once_at_every_size(spark, folder):
+    plan = plan_of(log_jobs.decode_messages(spark, folder)).split("\n\n")[0]
+    assert plan.count("Scan parquet") == 1 and plan.count("Exchange") == 1
 
 
 def test_every_named_job_is_reachable_from_the_command_line():

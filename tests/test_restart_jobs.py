@@ -10,6 +10,7 @@ from tests.compare import assert_same, duck
 from tidemark.operators.retention import broken_batches, first_kept
 from tidemark.plans import restart_jobs as J
 from tidemark.plans.station_jobs import station_flow_hourly, station_moves
+from tidemark.plans.stream_jobs import consumer_group_tail
 from tidemark.schemas import LEDGER_SCHEMA, LOG_SCHEMA
 from tidemark.streaming.sources import kafka_options
 
@@ -63,3 +64,11 @@ def test_station_moves(spark, tmp_path):
     flow = station_flow_hourly(spark, str(tmp_path)).withColumn("hour", F.unix_seconds("hour"))
     assert sorted(map(tuple, flow.collect())) == [
         ("A", 0, 1, 0, 0, 0, -1), ("A", 7200, 0, 0, 0, 4, 4), ("B", 3600, 0, 1, 0, 0, 1), ("B", 7200, 0, 0, 4, 0, -4)]
+
+
+def test_group_tail_goes_on_where_it_stopped(spark, data_dir, tmp_path):
+    folder, base = os.path.join(data_dir, "sf0.001"), str(tmp_path / "tail")
+    first = sorted(map(tuple, consumer_group_tail(spark, folder, base=base).collect()))
+    stored = spark.read.parquet(base + "/sink").count()
+    assert sorted(map(tuple, consumer_group_tail(spark, folder, base=base).collect())) == first
+    assert first and spark.read.parquet(base + "/sink").count() == stored

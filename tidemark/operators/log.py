@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tidemark.functions.batches import batch_time_ms, check_interval, epoch_ms, ms_to_timestamp
 from tidemark.functions.decode import utf8_text
-from tidemark.operators.guards import BROADCAST_ROW_LIMIT
 from tidemark.schemas import POSITION
 
 
@@ -22,27 +21,8 @@ def messages(log: DataFrame, *cols: str) -> DataFrame:
     the whole row keeps the de-duplication a hash aggregation with map-side
     partial aggregation. Positions whose copies disagree are a data error that
     ``sinks.log_table.split_clean`` quarantines.
-
-    When key or value bytes are kept, the repeated positions are found first
-    from the narrow position columns. If they are few (measured under the
-    broadcast bound), only their rows are shuffled for de-duplication and every
-    other row passes through a broadcast anti-join where it is read, so the
-    payload bytes of the log are not shuffled.
     """
-    keep = POSITION + [c for c in cols if c not in POSITION]
-    rows = log.select(*keep)
-    if "key" not in keep and "value" not in keep:
-        return rows.distinct()
-    repeated = log.groupBy(*POSITION).count().where(F.col("count") > 1).select(*POSITION)
-    n = repeated.count()
-    if n > BROADCAST_ROW_LIMIT:
-        return rows.distinct()
-    if n == 0:
-        return rows
-    rep = F.broadcast(repeated)
-    once = rows.join(rep, POSITION, "left_anti")
-    copies = rows.join(rep, POSITION, "left_semi").distinct()
-    return once.unionByName(copies)
+    return log.select(*POSITION, *[c for c in cols if c not in POSITION]).distinct()
 
 
 def of_topics(log: DataFrame, topics) -> DataFrame:
