@@ -147,6 +147,19 @@ def test_license_blocks(spark):
     assert got[6][:5] == (3, 1, 1, 1, "mit")
 
 
+def test_license_notices_wrap_over_lines(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated files"
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    mpl = "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy"
+    lgpl = "modify it under the terms of the GNU Lesser General Public\n * License as published by the Free Software\n * Foundation; either"
+    filler = " ".join(f"word{i}" for i in range(300))
+    scattered = " filler words between ".join(bsd.split())
+    texts = [mit, bsd, mpl, lgpl, f"{filler}\n{bsd}\n{filler}", f"{filler} {mpl} {filler} {mit}", scattered, bsd.replace(" ", "\n")]
+    got = {r.doc_id: (r.labels, r.score) for r in licenses.scan_licenses(documents(spark, texts)).collect()}
+    assert got == dict(enumerate([("mit", 1.0), ("bsd", 1.0), ("mpl-2.0", 1.0), ("lgpl", 1.0), ("bsd", 1.0), ("mit,mpl-2.0", 1.0),
+                                  ("", 0.0), ("bsd", 1.0)]))
+
+
 def test_url_rules(spark):
     urls = {"https://WWW.Example.com/en/a": ("www.example.com/en/", "allow"), "http://a.example.com/en/": ("example.com/en/", "block"),
             "http://badexample.com/en/": ("com/", "allow"), "http://x.net/es/1": ("net/es/", "block"), "http://x.net/esp": (None, "allow"),

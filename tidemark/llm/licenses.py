@@ -1,9 +1,10 @@
 """Finds license notices: known phrases, and text blocks that contain a license template.
 
-A block is a line of a text. It matches a template when it holds at least
-CONTAINED percent of the template's distinct words. Words are ranked by how rare they are
-in all documents. Of any matching block, one of a template's few rarest words
-must be part, so only blocks with such a word are compared, and of these only
+A block is any run of words, SLACK percent longer than the template, wherever
+lines break. It matches a template when it holds at least CONTAINED percent of
+the template's distinct words. Words are ranked by how rare they are in all
+documents. Of any matching block, one of a template's few rarest words must be
+part, so only the surroundings of such words are compared, and of these only
 the ones with enough words left from there on.
 """
 
@@ -34,6 +35,8 @@ TEMPLATES = [
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 CONTAINED = 90
+# Room in a block for words that a template lacks, such as comment marks at line starts.
+SLACK = 20
 # Characters between words, and those of words, in texts of either case.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -79,35 +82,50 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates=
 
 
 def _matching_blocks(rows: DataFrame, templates) -> DataFrame:
-    """(k, h, label, contained) for every block of the texts ``t`` and every template it contains."""
+    """(k, h, label, contained) for the texts ``t`` and every template that a block of theirs contains.
+
+    A text has a row for each place of a template's rare word in a matching block.
+    """
     spark = rows.sparkSession
     notices = spark.createDataFrame(list(enumerate(templates)), "id int, notice struct<label: string, text: string>")
-    notices = notices.select("id", "notice.label", F.explode(_distinct_words(F.col("notice.text"))).alias("word"))
+    notices = notices.select("id", "notice.label", _words(F.col("notice.text")).alias("words"))
+    notices = notices.select("id", "label", F.ceil(F.size("words") * (100 + SLACK) / 100).cast("int").alias("length"),
+                             F.explode(F.array_distinct("words")).alias("word"))
     known = [r.word for r in notices.select("word").distinct().collect()]  # bounded by the templates
     words = rows.select(F.explode(F.split(F.lower("t"), GAP + "+")).alias("word")).where(F.col("word").isin(known))
     times = {r.word: r.n for r in words.groupBy("word").agg(F.count("*").alias("n")).collect()}
     rank = {word: i for i, word in enumerate(sorted(known, key=lambda w: (times.get(w, 0), w)))}
     ranks = spark.createDataFrame(list(rank.items()), "word string, rank int")
-    notices = notices.join(ranks, "word").groupBy("id", "label").agg(F.sort_array(F.collect_list("rank")).alias("t"))
+    notices = notices.join(ranks, "word").groupBy("id", "label", "length").agg(F.sort_array(F.collect_list("rank")).alias("t"))
     least = F.ceil(F.size("t") * CONTAINED / 100).cast("int")
-    index = notices.select("label", "t", least.alias("least"), F.posexplode("t").alias("i", "rank"))
+    index = notices.select("label", "length", "t", least.alias("least"), F.posexplode("t").alias("i", "rank"))
     index = staged(index.where("i <= size(t) - least"), "license-index")
-    rare = [r.rank for r in index.select("rank").distinct().collect()]
-    if not rare:
+    reach = {r.rank: r.length for r in index.groupBy("rank").agg(F.max("length").alias("length")).collect()}
+    if not reach:
         return rows.select("k", F.xxhash64("t").alias("h"), F.lit("").alias("label"), F.lit(0.0).alias("contained")).limit(0)
 
-    with_rare = _any_of([word for word, i in rank.items() if i in set(rare)])
-    blocks = (rows.where(F.col("t").rlike(with_rare)).select("k", F.xxhash64("t").alias("h"),
-                                                             F.explode(F.split("t", "\n")).alias("block"))
-              .where(F.col("block").rlike(with_rare)))
+    rare = [word for word, i in rank.items() if i in reach]
     of_word = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
-    ranked = F.sort_array(F.array_compact(F.transform(_distinct_words(F.col("block")), lambda w: of_word[w])))
-    blocks = blocks.select("k", "h", ranked.alias("b")).select("k", "h", "b", F.posexplode("b").alias("j", "rank"))
-    common = F.size(F.array_intersect("b", "t"))
+    side = max(reach.values()) - 1
+
+    def surroundings(words: Column) -> Column:
+        """The ranks of the words up to ``side`` before and after each rare word, null for words of no template."""
+        near = lambda i: F.slice(words, F.greatest(i - side, F.lit(0)) + 1, F.least(i, F.lit(side)) + side + 1)
+        return F.array_compact(F.transform(words, lambda word, i: F.when(word.isin(rare), F.struct(
+            of_word[word].alias("rank"), F.transform(near(i), lambda w: of_word[w]).alias("near")))))
+
+    # The array of one element keeps the words from being taken anew for each place.
+    places = F.transform(F.array(_words(F.col("t"))), surroundings)[0]
+    places = (rows.where(F.col("t").rlike(_any_of(rare))).select("k", F.xxhash64("t").alias("h"), F.explode(places).alias("p"))
+              .select("k", "h", "p.*").withColumn("b", F.sort_array(F.array_distinct(F.array_compact("near")))))
     # The index has a few rows for each template, which are a parameter.
-    return (blocks.join(F.broadcast(index), "rank").where("size(b) - j >= least - i")
-            .where(common >= F.col("least")).select("k", "h", "label", (common / F.size("t")).alias("contained")))
+    pairs = (places.join(F.broadcast(index), "rank").where("size(b) - array_position(b, rank) + 1 >= least - i")
+             .where(F.size(F.array_intersect("b", "t")) >= F.col("least")))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("near") - F.col("length") + 1, F.lit(1)))
+    common = F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(F.slice("near", i, F.col("length")), "t"))))
+    return (pairs.select("k", "h", "label", "least", "t", common.alias("common")).where("common >= least")
+            .select("k", "h", "label", (F.col("common") / F.size("t")).alias("contained")))
 
 
-def _distinct_words(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(LETTER + "+"), F.lit(0)))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(LETTER + "+"), F.lit(0))
