@@ -232,6 +232,18 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mixed_rates(docs.limit(0), labels, {"good": 1.0}, jobs.tokenizer_path()).count() == 0
 
 
+def test_mix_keeps_the_tokens_of_every_rate(spark):
+    given = {"hot": 0.05, "usual": 0.92, "rare": 2.07, "whole": 1.0, "none": 0.0}
+    domains = list(given)
+    docs = spark.range(50_000).selectExpr("id AS doc_id", f"array({str(domains)[1:-1]})[id % 5] AS domain", "10 + id % 7 AS n_tokens")
+    rate = F.create_map(*[F.lit(x) for pair in given.items() for x in pair])[F.col("domain")]
+    total = lambda rows: {r.domain: r.n for r in rows.groupBy("domain").agg(F.sum("n_tokens").alias("n")).collect()}
+    held, mixed = total(docs), total(mixing.mix(docs, docs.select("doc_id", rate.alias("rate"))))
+    assert mixed["whole"] == held["whole"] and "none" not in mixed
+    for domain in ("hot", "usual", "rare"):
+        assert mixed[domain] / held[domain] == pytest.approx(given[domain], abs=0.015), domain
+
+
 def test_pipeline_keeps_columns(spark, data_dir):
     import corpus_pipeline
 

@@ -25,8 +25,8 @@ EVIDENCE, LEAST_SEEN = 3.0, 5
 SAMPLE = 50_000
 # Steps of the fit, and the relative change of the expected tokens at which it ends.
 STEPS, CLOSE = 30, 1e-4
-# Rates this near to a whole number count as that number, so a document is not dropped for rounding.
-NEARLY_WHOLE = 0.1
+# Rates this near to a whole number count as that number: sums of floating-point numbers differ by as much.
+NEARLY_WHOLE = 1e-6
 
 
 class Classifier(NamedTuple):
