@@ -5,7 +5,7 @@ each result as Parquet and reads it again as the next stage's documents. All
 stages but the last keep the columns of the documents.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.llm import jaccard, jobs, mixing, packing, quality
 from tidemark.llm.staging import staged
@@ -20,10 +20,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each group sharing 80 % of their five-word shingles."""
-    groups = jaccard.similar_groups(docs, size=5, percent=80)
-    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(staged(copies, "near-copies"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of texts sharing 80 % of their five-word shingles.
+
+    It is the row with the smallest id, then the smallest hash of its text. A
+    row that repeats both is a copy, too; an id on two texts names two rows.
+    Rows without an id stay.
+    """
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    rows = docs.withColumn("_row", row)
+    groups = staged(jaccard.similar_groups(rows, size=5, percent=80, key="_row"), "similar-rows")
+    copies = groups.where("component_id <> _row").select("_row").distinct()
+    repeated = groups.where("component_id = _row").groupBy("_row").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = staged(repeated.select("_row"), "repeated-rows")
+    single = rows.join(staged(copies.unionAll(repeated), "near-copies"), "_row", "left_anti")
+    first = rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return single.unionAll(first).select(*docs.columns)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

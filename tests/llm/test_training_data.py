@@ -244,6 +244,18 @@ def test_mix_keeps_the_tokens_of_every_rate(spark):
         assert mixed[domain] / held[domain] == pytest.approx(given[domain], abs=0.015), domain
 
 
+def test_near_copies_are_removed_by_row(spark):
+    import corpus_pipeline
+
+    rng = random.Random(6)
+    text, other = prose(rng, 100), prose(rng, 100)
+    rows = [(1, text)] * 3 + [(2, text + " more"), (2, other), (3, "short"), (3, "short"), (None, text), (None, text)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, text), (2, other), (3, "short"), (None, text), (None, text)], key=str)
+
+
 def test_pipeline_keeps_columns(spark, data_dir):
     import corpus_pipeline
 
