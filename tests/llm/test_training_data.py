@@ -170,6 +170,17 @@ def test_url_rules(spark):
     assert got == dict(enumerate(urls.values())) and url_rules.judge_urls(pages.unionAll(pages)).count() == 2 * len(urls)
 
 
+def test_url_patterns_are_general_and_can_be_a_table(spark):
+    # Made-up addresses.
+    urls = {"http://royal-poker.example.org/": "block", "https://cdn.tracker.example.org/a": "block", "http://a.org/adserver/x.js": "block",
+            "http://PHARMACY24.org/": "allow", "http://essex.org/": "allow", "http://a.org/better?poker": "allow"}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    verdicts = lambda **rules: [r.verdict for r in url_rules.judge_urls(pages, **rules).orderBy("page_id").collect()]
+    assert verdicts() == list(urls.values())
+    table = spark.createDataFrame([("://essex[.]", ["essex"])], "pattern string, words array<string>")
+    assert verdicts(pattern_rules=table) == ["allow"] * 4 + ["block", "allow"]
+
+
 def test_shards_fit_their_limit(spark, odd_texts):
     rows = sharding.shard_documents(documents(spark, odd_texts), 1000).collect()
     assert len(rows) == len(odd_texts)

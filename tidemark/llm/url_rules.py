@@ -18,14 +18,21 @@ DOMAIN_RULES = [
     ("block", "net/es/"),
     ("block", "net/fr/"),
 ]
+# Words in names of unwanted hosts: gambling, medicine, adult content, advertising and tracking, spam and fraud.
+HOST_WORDS = """
+    bet bets betting bingo blackjack bookmaker casino casinos gambling jackpot lottery poker roulette slots sportsbook
+    cialis levitra pharma pharmacy pills steroids tramadol viagra xanax
+    adult camgirls escort escorts hentai milf nude nudes porn porno sex sexy xxx
+    ad ads adserver adservice advert adverts advertising affiliate affiliates banners clicks doubleclick popunder popup
+    analytics beacon pixel telemetry track tracker trackers tracking
+    crack cracks keygen malware phishing scam spam warez
+""".split()
+# Folders and files of advertising and tracking on any host.
+PATH_WORDS = "adclick adserver adserv adframe banners beacon clicktrack doubleclick popunder pixel tracking xxx porn casino".split()
 # Patterns of unwanted pages, and words that every match contains. They apply where no domain rule fits.
 PATTERN_RULES = [
-    (r"://([^/?#]*\.)?spam-farm\.", ["spam", "farm"]),
-    (r"://([^/?#]*\.)?cheap-pills\.", ["cheap", "pills"]),
-    (r"://([^/?#]*\.)?ads-track\.", ["ads", "track"]),
-    (r"://([^/?#]*\.)?casino-win\.", ["casino", "win"]),
-    (r"://([^/?#]*\.)?free-bets\.", ["free", "bets"]),
-    (r"://([^/?#]*\.)?adult-[a-z0-9]+\.", ["adult"]),
+    *[(rf"://([^/?#]*[.@-])?{word}([.:/?#-]|$)", [word]) for word in HOST_WORDS],
+    *[(rf"://[^/?#]*/([^?#]*/)?{word}([./?#]|$)", [word]) for word in PATH_WORDS],
     (r"[/._-](login|signin)[/._-].*[?&]redirect=https?(:|%3a)", ["redirect"]),
 ]
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -44,7 +51,8 @@ def judge_urls(pages: DataFrame, domain_rules=DOMAIN_RULES, pattern_rules=PATTER
 
     Without a fitting domain rule, a URL is blocked if a pattern matches it and
     allowed otherwise; so are null, empty and broken URLs. Equal URLs get equal
-    verdicts. Every row comes back once.
+    verdicts. Every row comes back once. ``pattern_rules`` are pairs as above or
+    a table with the columns pattern and words, an array in lower case.
     """
     pages = pages.select(pages[key].alias("k"), pages[url].alias("u"))
     rows = pages.select("k", "u", *host_and_path(F.col("u")))
@@ -64,12 +72,14 @@ def judge_urls(pages: DataFrame, domain_rules=DOMAIN_RULES, pattern_rules=PATTER
 def _matched(pages: DataFrame, pattern_rules) -> DataFrame:
     """(mk, mu, pattern): every key and URL that a pattern matches, with the first such pattern."""
     spark = pages.sparkSession
-    words = spark.createDataFrame([(p, w) for p, known in pattern_rules for w in known], "pattern string, word string")
+    if not isinstance(pattern_rules, DataFrame):
+        pattern_rules = spark.createDataFrame(list(pattern_rules), "pattern string, words array<string>")
+    # Written, the rules have a known size, so Spark broadcasts a few and shuffles many.
+    words = staged(pattern_rules.select("pattern", F.explode("words").alias("word")), "url-pattern-words")
     tokens = pages.where("u IS NOT NULL").select(F.coalesce("k", F.lit(0)).alias("mk"), F.col("u").alias("mu"), F.explode(
         F.array_distinct(F.split(F.translate("u", UPPER, LOWER), "[^a-z0-9]+"))).alias("word"))
-    times = tokens.join(F.broadcast(words.select("word").distinct()), "word").groupBy("word").agg(F.count("*").alias("n"))
+    times = tokens.join(words.select("word").distinct(), "word").groupBy("word").agg(F.count("*").alias("n"))
     index = staged(words.join(times, "word", "left").groupBy("pattern").agg(
         F.min_by("word", F.struct(F.coalesce("n", F.lit(0)), "word")).alias("word")), "url-pattern-index")
-    # The rules are a parameter of a few rows, never data of the pages.
-    return (tokens.join(F.broadcast(index), "word").where(F.expr("mu RLIKE concat('(?i)', pattern)"))
+    return (tokens.join(index, "word").where(F.expr("mu RLIKE concat('(?i)', pattern)"))
             .groupBy("mk", "mu").agg(F.min("pattern").alias("pattern")))
