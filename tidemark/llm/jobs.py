@@ -4,7 +4,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.llm import jaccard, lengths, licenses, mixing, neighbours, packing, quality, sharding, url_rules, warc
+from tidemark.llm import (exact_copies, jaccard, lengths, licenses, mixing, neighbours, packing, quality, sharding, url_rules,
+                          warc, whitening)
 from tidemark.llm.staging import staged
 from tidemark.sinks.storage import job_folder
 
@@ -94,3 +95,16 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 90 % of their three-word shingles."""
     return jaccard.similar_groups(_table(spark, folder, "documents"), size=3, percent=90)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every vector, and how exact they are."""
+    rows = whitening.whiten(_table(spark, folder, "embeddings"), components=32)
+    return rows.select("*", F.posexplode("whitened").alias("i", "value")).select(
+        "vec_id", (F.col("i") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+        F.get("explained", F.col("i")).alias("explained"), "identity_error")
+
+
+def exact_copies_marked(spark: SparkSession, folder: str) -> DataFrame:
+    """Which row stays of the documents whose texts are equal apart from white space."""
+    return exact_copies.mark_copies(_table(spark, folder, "documents"))
