@@ -54,24 +54,28 @@ FROM restart_requests r LEFT JOIN b ON b.consumer = r.consumer
 
 def deliver(log: DataFrame, consumer: str, ledger_path: str, sink_path: str, interval_ms: int,
             until_ms: int | None = None) -> None:
-    """Deliver a log's batches up to ``until_ms``, from the consumer's latest recorded batch or else from the beginning.
+    """Deliver a log's batches up to ``until_ms``, from where the consumer's ledger says that it goes on.
 
-    The ranges are recorded first. That batch is delivered again, as nobody
-    knows whether its delivery ended. A run writes its messages as one part of
-    the sink, so a repeated run replaces what it wrote before.
+    The ranges are recorded first and marked as finished after their data is
+    stored. So a run that stopped between the two begins again at its first
+    batch, and a complete one leads to its last batch being read again. A
+    run's messages are one part of the sink, named by its first batch, so a
+    repeated run replaces what it wrote before.
     """
     spark = log.sparkSession
-    mine = ledger_table.read_consumer(spark, ledger_path, consumer)
-    latest = mine.agg(F.max("batch_time_ms")).first()[0] or 0
-    due = F.col("batch_time_ms") >= latest
+    due = F.col("batch_time_ms") >= (ledger_table.restart_batch(spark, ledger_path, consumer) or 0)
     if until_ms is not None:
         due &= F.col("batch_time_ms") <= until_ms
     ledger_table.write_batches(ledger_table.snapshot_entries(snapshot(log, interval_ms).where(due), consumer), ledger_path)
     recorded = ledger_table.read_consumer(spark, ledger_path, consumer).where(due)
+    first = recorded.agg(F.min("batch_time_ms")).first()[0]
+    if first is None:
+        return
     ends = recorded.groupBy("topic", "partition").agg(F.min("from_offset").alias("_from"), F.max("until_offset").alias("_until"))
     rows = log.join(ends, ["topic", "partition"]).where("offset >= _from AND offset < _until")
     rows = decoded(messages(rows, "timestamp", "key", "value"))
-    overwrite_batch(rows.withColumn("from_batch_ms", F.lit(latest).cast("bigint")), sink_path, "from_batch_ms")
+    overwrite_batch(rows.withColumn("from_batch_ms", F.lit(first).cast("bigint")), sink_path, "from_batch_ms")
+    ledger_table.finish_batches(recorded, ledger_path)
 
 
 def ledgered_ingest_resume(spark: SparkSession, folder: str, consumer: str = "resumed-ingest", topics=TOPICS,

@@ -3,6 +3,10 @@
 Each (consumer, batch_time_ms) is one partition folder, written by dynamic
 partition overwrite: writing a batch again replaces that batch's folder and
 leaves every other batch untouched, so a retried batch never adds copies.
+
+A recorded batch is started. It is finished once its data is delivered, which
+one more row in its folder marks. Writing the batch again removes that row, so
+a batch that is read again counts as started until it is delivered again.
 """
 
 from pyspark.sql import DataFrame, functions as F
@@ -26,9 +30,28 @@ def write_batches(entries: DataFrame, path: str) -> None:
 
 def read(spark, path: str) -> DataFrame:
     """The ledger's rows, none before its first write. Consumer names stay text, whatever they look like."""
+    return _rows(spark, path).where("topic IS NOT NULL")
+
+
+def _rows(spark, path: str) -> DataFrame:
     return read_written(spark, path, LEDGER_SCHEMA).select(*LEDGER_COLUMNS)
 
 
+def finish_batches(batches: DataFrame, path: str) -> None:
+    """Mark recorded (consumer, batch_time_ms) as delivered: a row without a topic joins their entries."""
+    marks = batches.select("consumer", "batch_time_ms").distinct().withColumn("written_at", F.current_timestamp())
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields if f.name not in marks.columns]
+    (marks.select("*", *missing).select(*LEDGER_COLUMNS).repartition("consumer", "batch_time_ms")
+     .write.mode("append").partitionBy("consumer", "batch_time_ms").parquet(path))
+
+
+def restart_batch(spark, path: str, consumer: str) -> int | None:
+    """Where a consumer goes on: its oldest unfinished batch, else its latest one; None if it never recorded any."""
+    batches = (_rows(spark, path).where(F.col("consumer") == consumer).groupBy("batch_time_ms")
+               .agg(F.count_if(F.col("topic").isNull()).alias("finished")))
+    return batches.agg(F.coalesce(F.min(F.when(F.col("finished") == 0, F.col("batch_time_ms"))), F.max("batch_time_ms"))).first()[0]
+
+
 def read_consumer(spark, path: str, consumer: str) -> DataFrame:
     """The ledger rows of one consumer; the filter prunes the other consumers' folders."""
     return read(spark, path).where(F.col("consumer") == consumer)

@@ -41,6 +41,16 @@ def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def written_once(path: str, make) -> DataFrame:
+    """The table at ``path``: what an earlier run of the job wrote there, else the rows of ``make()``, written now."""
+    rows = make()
+    stored = read_written(rows.sparkSession, path, rows.schema)
+    if stored.isEmpty():
+        rows.write.mode("overwrite").parquet(path)
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored
+
+
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of job ``name`` under the shared base."""
     return f"{shared_base(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"

@@ -109,6 +109,7 @@ def ledgered_batch_writer(consumer: str, interval_ms: int, ledger_path: str, sin
             print(f"batch {batch_id} ({t}):\n{preview_text(data, preview_rows)}")
             if after_write is not None:
                 after_write(batch_id)
+            ledger_table.finish_batches(entries, ledger_path)
             last.update(t=t, ends=[(r["topic"], r["partition"], r["until_offset"]) for r in ranges])
         finally:
             rows.unpersist()
