@@ -30,6 +30,9 @@ USER_MEMBERS = [
 # The feed's date form ('Mar 4, 2026 3:05:09 PM') and the ISO form, both UTC.
 US_DATE_PATTERN = "MMM d, yyyy h:mm:ss a"
 ISO_DATE_PATTERN = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+US_DATE_FORM = (r"\A(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{1,2}, [0-9]{4} "
+                r"[0-9]{1,2}:[0-9]{2}:[0-9]{2} (AM|PM)\z")
+ISO_DATE_FORM = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
 def parsed(value: Column) -> Column:
@@ -127,17 +130,19 @@ def status_json(cols: list) -> Column:
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "true"})
 
 
+def _read_as(text: Column, form: str, pattern: str) -> Column:
+    """A UTC timestamp from text that has exactly the ``form``; the date parser alone would also take other cases."""
+    return F.when(text.rlike(form), F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z")))
+
+
 def created_at_utc(text: Column) -> Column:
     """``createdAt`` text to a UTC timestamp in the US or ISO form, else null."""
-    us = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(US_DATE_PATTERN + " Z"))
-    iso = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(ISO_DATE_PATTERN + " Z"))
-    return F.coalesce(us, iso)
+    return F.coalesce(_read_as(text, US_DATE_FORM, US_DATE_PATTERN), _read_as(text, ISO_DATE_FORM, ISO_DATE_PATTERN))
 
 
 def created_at_form(text: Column) -> Column:
-    us = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(US_DATE_PATTERN + " Z"))
-    iso = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(ISO_DATE_PATTERN + " Z"))
-    return F.when(us.isNotNull(), F.lit("us")).when(iso.isNotNull(), F.lit("iso"))
+    return (F.when(_read_as(text, US_DATE_FORM, US_DATE_PATTERN).isNotNull(), F.lit("us"))
+            .when(_read_as(text, ISO_DATE_FORM, ISO_DATE_PATTERN).isNotNull(), F.lit("iso")))
 
 
 def fold_case(text: Column) -> Column:

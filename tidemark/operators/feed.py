@@ -5,7 +5,7 @@ typed by their JSON kind (see :mod:`tidemark.functions.statuses`), so a string
 id is a null id, never a converted number.
 """
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from tidemark.functions import statuses as S
 from tidemark.schemas import STATUS_FIELDS
@@ -115,15 +115,61 @@ def latest_by_id(lines: DataFrame) -> DataFrame:
             .select("id", "p.createdAt", "p.user", "p.text", "p.retweetCount", "p.line_id", "fetches"))
 
 
+# What lies outside of names in backticks is followed by an even number of them.
+_OUTSIDE_NAMES = "(?=([^`]*`[^`]*`)*[^`]*$)"
+
+
+def inferred_schema() -> Column:
+    """Aggregate: the merged schema of all parsed lines ``_v``, as text that ``from_json`` takes.
+
+    Members are merged by path. A member keeps its type if all values agree,
+    whole numbers beside fractions are numbers, and any other mix is text.
+    """
+    schema = F.regexp_replace(F.schema_of_variant_agg("_v"), r"\bOBJECT<" + _OUTSIDE_NAMES, "STRUCT<")
+    return F.regexp_replace(schema, r"\bVARIANT\b(?!:)" + _OUTSIDE_NAMES, "STRING")
+
+
 def schema_per_batch(lines: DataFrame) -> DataFrame:
-    """One merged nested schema per landed file, inferred from all its objects.
+    """One merged nested schema per landed file, inferred from all its objects."""
+    return object_lines(lines).groupBy("file_name").agg(F.count("*").alias("objects"), inferred_schema().alias("schema"))
+
+
+def _storable(kind: T.DataType) -> T.DataType | None:
+    """A type without members that no value was ever seen of, which a table cannot store; None if nothing is left."""
+    if isinstance(kind, T.StructType):
+        fields = [(f.name, _storable(f.dataType)) for f in kind.fields]
+        return T.StructType([T.StructField(name, t) for name, t in fields if t]) if any(t for _, t in fields) else None
+    if isinstance(kind, T.ArrayType):
+        element = _storable(kind.elementType)
+        return T.ArrayType(element) if element else None
+    return None if isinstance(kind, T.NullType) else kind
 
-    Types are widened where lines disagree (integers to decimals or doubles,
-    conflicting kinds to VARIANT). The merge is a distributed aggregate.
+
+def schema_of_lines(lines: DataFrame) -> T.StructType:
+    """One schema for every field that any line carries, at any depth; only the schema reaches the driver."""
+    text = object_lines(lines).agg(inferred_schema().alias("schema")).first().schema
+    return (_storable(T.DataType.fromDDL(text)) if text.startswith("STRUCT<") else None) or T.StructType()
+
+
+def all_fields(lines: DataFrame, schema: T.StructType, keep=("line_id",)) -> DataFrame:
+    """Every object line as a typed ``record`` of ``schema``; the schema may come from other lines."""
+    return object_lines(lines).select(*keep, F.from_json("value", schema).alias("record"))
+
+
+def trending_hashtags(lines: DataFrame, top: int = 10) -> DataFrame:
+    """Per UTC hour the ``top`` hashtags by the number of statuses using them, ties by hashtag.
+
+    A status counts once, however often it was fetched or landed.
     """
-    v = object_lines(lines)
-    return (v.groupBy("file_name")
-            .agg(F.count("*").alias("objects"), F.schema_of_variant_agg("_v").alias("schema")))
+    rows = object_lines(lines).select(
+        S.typed_member(F.col("_v"), "$.id", "integer", "bigint").alias("id"), S.hashtags(F.col("_v")).alias("hashtags"),
+        F.date_trunc("hour", S.created_at_utc(S.typed_member(F.col("_v"), "$.createdAt", "string", "string"))).alias("hour"))
+    used = (rows.where("id IS NOT NULL AND hour IS NOT NULL").select("id", "hour", F.explode("hashtags").alias("hashtag"))
+            .select("id", "hour", F.lower("hashtag").alias("hashtag")).where("hashtag <> ''").distinct())
+    counts = used.groupBy("hour", "hashtag").agg(F.count("*").alias("statuses"))
+    order = Window.partitionBy("hour").orderBy(F.desc("statuses"), "hashtag")
+    return (counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .select("hour", "rank", "hashtag", "statuses"))
 
 
 def archive_versions(archive: DataFrame) -> DataFrame:

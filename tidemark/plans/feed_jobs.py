@@ -202,3 +202,19 @@ SELECT file_name, max(landed_at) AS landed_at, count(*) AS statuses, max(dl) AS
   count(*) FILTER (WHERE dl > 3600000) AS late_statuses
 FROM d GROUP BY file_name
 """
+
+
+def trending_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most used hashtags of every hour of the status feed."""
+    return D.trending_hashtags(tables.feed_lines(spark, folder))
+
+
+TRENDING_HASHTAGS_SQL = f"""
+WITH s AS (SELECT id, hashtags, timezone('UTC', COALESCE(try_strptime("createdAt", '%b %-d, %Y %-I:%M:%S %p'),
+             try_strptime("createdAt", '%Y-%m-%dT%H:%M:%SZ'))) AS made FROM {STATUS_ROWS_SQL}),
+u AS (SELECT DISTINCT id, date_trunc('hour', made) AS hour, lower(unnest(hashtags)) AS hashtag FROM s
+      WHERE id IS NOT NULL AND made IS NOT NULL),
+n AS (SELECT hour, hashtag, count(*) AS statuses FROM u WHERE hashtag <> '' GROUP BY ALL)
+SELECT hour, row_number() OVER (PARTITION BY hour ORDER BY statuses DESC, hashtag) AS rank, hashtag, statuses FROM n
+QUALIFY rank <= 10
+"""

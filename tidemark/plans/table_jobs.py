@@ -6,13 +6,14 @@ folder and returns the written table read back.
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidemark.functions.statuses import created_at_utc
 from tidemark.operators import feed as D
 from tidemark.operators.ledger import current_ledger
 from tidemark.operators.log import snapshot
 from tidemark.plans.feed_jobs import STATUS_ROWS_SQL
 from tidemark.plans.log_jobs import SNAPSHOT_SQL
 from tidemark.plans.params import CONSUMER, CURRENT_LEDGER_SQL, INTERVAL_MS, RUN_NAME
-from tidemark.sinks import ledger_table, log_table, status_table
+from tidemark.sinks import ledger_table, log_table, status_table, versions
 from tidemark.sinks.storage import job_folder
 from tidemark.sources import tables
 
@@ -90,17 +91,15 @@ def load_landed_lines(lines: DataFrame, table: str, run_name: str, quarantine_pa
      .write.mode("overwrite").parquet(quarantine_path))
 
 
-
 def status_upsert_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """Merge feed statuses into the status table by id, latest fetch winning.
 
-    The merged rows are written as a new table in one job (one commit), so a
-    rerun with the same input gives the same table.
+    The merged rows replace the table in one step; a rerun gives the same table.
     """
-    merged = upsert_by_id(tables.feed_lines(spark, folder), tables.status_archive(spark, folder))
-    path = job_folder(spark, "status-upsert") + "/status"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    table = job_folder(spark, "status-upsert") + "/status"
+    versions.publish(tables.status_archive(spark, folder), table)
+    versions.publish(upsert_by_id(tables.feed_lines(spark, folder), versions.read(spark, table)), table)
+    return versions.read(spark, table)
 
 
 def upsert_by_id(lines: DataFrame, archive: DataFrame) -> DataFrame:
@@ -123,12 +122,56 @@ def status_archive_repair(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the distinct rows with the number of times each occurred.
     """
-    source = tables.status_archive(spark, folder)
     table = job_folder(spark, "status-repair") + "/status"
-    status_table.create(source, table)
+    status_table.create(tables.status_archive(spark, folder), table)
+    before = job_folder(spark, "status-copies")
+    D.distinct_rows_with_copies(status_table.read(spark, table)).write.parquet(before)
     repair_copies(spark, table)
-    counts = D.distinct_rows_with_copies(source)
-    return counts
+    # The rows come from the repaired table, so a copy left in it would show.
+    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"b.{c}")) for c in status_table.STATUS_COLUMNS]
+    return (status_table.read(spark, table).alias("t").join(spark.read.parquet(before).alias("b"), same)
+            .select("t.*", "copies"))
+
+
+def status_table_compact(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the many small files that a load leaves in the status table into one partition per day."""
+    table = job_folder(spark, "status-compact") + "/status"
+    versions.publish(status_table.align(tables.status_archive(spark, folder)), table, *status_table.PARTITIONS)
+    compact_by_day(spark, table)
+    return versions.read(spark, table)
+
+
+def compact_by_day(spark: SparkSession, table: str) -> None:
+    """Replace a published status table by the same rows with their ``day`` of creation, partitioned by it.
+
+    Spark splits the files of a large day and joins those of small ones.
+    """
+    rows = versions.read(spark, table).select(*status_table.STATUS_COLUMNS)
+    rows = rows.withColumn("day", F.to_date(created_at_utc(F.col("createdAt"))))
+    versions.publish(rows.hint("rebalance", "day"), table, "day")
+
+
+COMPACTED_STATUSES_SQL = """
+SELECT *, CAST(COALESCE(try_strptime("createdAt", '%b %-d, %Y %-I:%M:%S %p'),
+                        try_strptime("createdAt", '%Y-%m-%dT%H:%M:%SZ')) AS DATE) AS day
+FROM (SELECT "createdAt", "user", text, "retweetCount", id, run_name, batch_id FROM status_archive)
+"""
+
+
+def feed_all_fields_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every field that the feed carries, at any depth, with one schema inferred from all its lines.
+
+    Writes a table of typed records, and the schema as JSON text for later
+    lines. Members whose names differ only by case need ``spark.sql.caseSensitive``.
+    """
+    base = job_folder(spark, "feed-all-fields")
+    lines = tables.feed_lines(spark, folder)
+    schema = D.schema_of_lines(lines)
+    spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.text(base + "/schema")
+    if not schema.fields:
+        return D.object_lines(lines).select("line_id", F.lit("{}").alias("record"))
+    D.all_fields(lines, schema).write.parquet(base + "/records")
+    return spark.read.parquet(base + "/records").select("line_id", F.to_json("record", {"ignoreNullFields": "true"}).alias("record"))
 
 
 def repair_copies(spark: SparkSession, table: str) -> int:
