@@ -276,3 +276,13 @@ def test_pipeline_keeps_columns(spark, data_dir):
         docs = stage(spark, docs, folder)
         assert docs.columns == source.columns, name
     assert 0 < corpus_pipeline.run(spark, folder).select("doc_id").distinct().count() < source.count()
+
+
+def test_neighbours_of_extreme_and_unusable_vectors(spark):
+    schema = "vec_id bigint, embedding array<double>"
+    tiny, huge = 1e-200, 1e200
+    rows = spark.createDataFrame([(0, [tiny, 0.0]), (1, [huge, huge]), (2, [0.0, tiny]), (3, [huge, 0.0]), (4, [0.0, 0.0]), (5, None)], schema)
+    got = neighbours.nearest(rows, rows.where("vec_id = 0"), k=9).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [3, 1, 2] and np.allclose([r.score for r in got], [1, 0.5 ** 0.5, 0])
+    for none in (rows.limit(0), rows.where("vec_id > 3")):
+        assert neighbours.nearest(none, none).count() == 0

@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tidemark.llm.batches import map_texts
 from tidemark.llm.components import components
 from tidemark.llm.staging import staged
 from tidemark.llm.words import mixed, shingle_set
@@ -73,29 +74,22 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
-def _identified(text: Column, size: int) -> Column:
-    """n_shingles and set_id (a hash of the set; null if empty) of a text."""
-    import pandas as pd
-
-    @F.pandas_udf("n_shingles bigint, set_id bigint")
-    def make(texts: pd.Series) -> pd.DataFrame:
-        found = [(len(e), set_id(e)) for e in (shingle_set(one, size) for one in texts)]
-        # Built as whole numbers at once: a detour by floats, which a null causes, would change ids.
-        return pd.DataFrame({"n_shingles": [n for n, _ in found], "set_id": pd.array([i for _, i in found], "Int64")})
-
-    return make(text)
+def _identified(texts: DataFrame, size: int) -> DataFrame:
+    """n_shingles and set_id (a hash of the set; null if empty) of the texts ``t``."""
+    def make(some: list) -> dict:
+        found = [(len(e), set_id(e)) for e in (shingle_set(one, size) for one in some)]
+        return {"n_shingles": [n for n, _ in found], "set_id": [i for _, i in found]}
 
+    return map_texts(texts, "t", make, "n_shingles bigint, set_id bigint")
 
-def _signed(text: Column, size: int, percent: int) -> Column:
-    """set_id and signatures of a text."""
-    import pandas as pd
 
-    @F.pandas_udf("set_id bigint, signatures array<bigint>")
-    def make(texts: pd.Series) -> pd.DataFrame:
-        found = [(set_id(e), signatures(e, percent).view(np.int64)) for e in (shingle_set(one, size) for one in texts)]
-        return pd.DataFrame({"set_id": pd.array([i for i, _ in found], "Int64"), "signatures": [s for _, s in found]})
+def _signed(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """set_id and signatures of the texts ``t``."""
+    def make(some: list) -> dict:
+        found = [(set_id(e), signatures(e, percent).view(np.int64)) for e in (shingle_set(one, size) for one in some)]
+        return {"set_id": [i for i, _ in found], "signatures": [s for _, s in found]}
 
-    return make(text)
+    return map_texts(texts, "t", make, "set_id bigint, signatures array<bigint>")
 
 
 def set_id(elements: np.ndarray) -> int | None:
@@ -118,8 +112,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     if not 0 < percent <= 100:
         raise ValueError(f"percent must be over 0 and at most 100: {percent}")
     texts = docs.select(docs[key].alias("k"), docs[text].alias("t"))
-    sets = texts.select("k", _identified(F.col("t"), size).alias("s")).select("k", "s.*")
-    sets = staged(sets, "shingle-sets")
+    sets = staged(_identified(texts, size), "shingle-sets")
     linked = components(_links(texts, sets.where("k IS NOT NULL"), size, percent))
     rooted = sets.join(linked, sets.set_id == linked.node, "left").select(
         "k", "n_shingles", F.coalesce("root", "set_id").alias("root"))
@@ -132,16 +125,16 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
 def _links(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges (a, b) between set ids that connect every two similar sets, directly or through others."""
     # Signatures take more room than the texts, so they are made twice and never written.
-    every = texts.where("k IS NOT NULL").select(_signed(F.col("t"), size, percent).alias("s"))
-    every = every.select(F.explode("s.signatures").alias("sig"), "s.set_id")
+    every = _signed(texts.where("k IS NOT NULL").select("t"), size, percent)
+    every = every.select(F.explode("signatures").alias("sig"), "set_id")
     shared = every.groupBy("sig").agg(F.count("*").alias("n")).where("n > 1")
     shared = staged(every.join(shared.select("sig"), "sig").distinct(), "shared-signatures")
     # The set that meets others most often is the likely original of its copies.
     degree = shared.groupBy("set_id").agg(F.count("*").alias("n"))
     one_text = sets.join(degree, "set_id").groupBy("set_id").agg(F.min("k").alias("k"))
     one_text = staged(one_text, "compared-texts")
-    compared = texts.join(one_text.select("k"), "k", "left_semi").select(_elements(F.col("t"), size).alias("e"))
-    compared = staged(compared.select("e.*").dropDuplicates(["set_id"]), "compared-sets")
+    compared = _elements(texts.join(one_text.select("k"), "k", "left_semi").select("t"), size)
+    compared = staged(compared.dropDuplicates(["set_id"]), "compared-sets")
 
     hub = shared.join(degree, "set_id").groupBy("sig").agg(F.max_by("set_id", F.struct("n", "set_id")).alias("hub"))
     tried = shared.join(hub, "sig").select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b"))
@@ -160,19 +153,15 @@ def _links(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFr
     return links.unionAll(staged(_similar(rest, compared, percent), "other-links"))
 
 
-def _elements(text: Column, size: int) -> Column:
-    """set_id, elements, their number, and how many fall into each of equal parts of the hash domain."""
-    import pandas as pd
-
-    @F.pandas_udf("set_id bigint, elements array<bigint>, n bigint, counts binary")
-    def make(texts: pd.Series) -> pd.DataFrame:
-        found = [shingle_set(one, size) for one in texts]
+def _elements(texts: DataFrame, size: int) -> DataFrame:
+    """set_id, elements, their number, and how many fall into each of equal parts of the hash domain, of the texts ``t``."""
+    def make(some: list) -> dict:
+        found = [shingle_set(one, size) for one in some]
         counts = [np.bincount((e >> _COUNTED).astype(np.int64), minlength=COUNTS).clip(max=255) for e in found]
-        return pd.DataFrame({"set_id": pd.array([set_id(e) for e in found], "Int64"),
-                             "elements": [e.view(np.int64) for e in found], "n": [len(e) for e in found],
-                             "counts": [c.astype(np.uint8).tobytes() for c in counts]})
+        return {"set_id": [set_id(e) for e in found], "elements": [e.view(np.int64) for e in found], "n": [len(e) for e in found],
+                "counts": [c.astype(np.uint8).tobytes() for c in counts]}
 
-    return make(text)
+    return map_texts(texts, "t", make, "set_id bigint, elements array<bigint>, n bigint, counts binary")
 
 
 def _differ_at_least(x: Column, y: Column) -> Column:

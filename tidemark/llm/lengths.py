@@ -6,32 +6,23 @@ documents fit, how many tokens stay when longer ones are truncated, and which
 length a share of the documents stays under.
 """
 
-from collections.abc import Iterator
-
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
+from tidemark.llm.batches import map_texts
 from tidemark.llm.tokens import tokenizer
 
 # Lengths per band: sums run within a band, then over the few band totals.
 BAND = 1024
 
 
-def token_count(text: Column, path: str) -> Column:
-    """Tokens of a text with its end token, by the tokenizer file at ``path``; null counts as empty."""
-    import pandas as pd
-
-    @F.pandas_udf("bigint")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([len(ids) // 4 + 1 for ids in tokenizer(path).ids(batch)], dtype="int64")
-
-    return count(text)
-
-
 def length_histogram(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
-    """Documents of every encoded length: (n_tokens, documents). An empty table gives no row."""
-    return docs.select(token_count(docs[text], path).alias("n_tokens")).groupBy("n_tokens").agg(
-        F.count("*").alias("documents"))
+    """Documents of every encoded length, end token included: (n_tokens, documents).
+
+    ``path`` is the tokenizer file. A null text counts as empty; an empty table gives no row.
+    """
+    lengths = map_texts(docs.select(docs[text].alias("t")), "t", lambda texts: {"n_tokens": tokenizer(path).counts(texts) + 1},
+                        "n_tokens bigint")
+    return lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
 
 
 def suffix_sums(histogram: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tidemark.llm.batches import map_texts
 from tidemark.llm.staging import staged
-from tidemark.llm.tokens import tokenizer
-from tidemark.llm.words import Memo
+from tidemark.llm.tokens import split, tokenizer
 
 # Letters of a word's stem, and the numbers that stems are hashed to.
 STEM, STEMS = 5, 1 << 20
@@ -38,25 +38,25 @@ class Classifier(NamedTuple):
     without: np.ndarray
 
 
-def _stem(word: str) -> int:
+def stem(word: str) -> int:
     """A number for a word's first letters, which inflected forms share."""
-    return zlib.crc32(word[:STEM].encode("utf-8", "surrogatepass")) % STEMS
-
-
-_stems = Memo(_stem)
+    return zlib.crc32(word[:STEM].lower().encode("utf-8", "surrogatepass")) % STEMS
 
 
 def tokenized(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_tokens, stems): each text's token count with its end, and its distinct stems. Null counts as empty."""
-    import pandas as pd
 
-    @F.pandas_udf("n_tokens bigint, stems array<int>")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        stems = [list(set(map(_stems.__getitem__, set((one or "").lower().split())))) for one in texts]
-        return pd.DataFrame({"n_tokens": [len(one) // 4 + 1 for one in tokenizer(path).ids(texts)],
-                             "stems": [np.array(one, np.int32) for one in stems]})
+    def encode(texts: list) -> dict[str, list]:
+        tokens, stems = [], []
+        for parts in split(texts):
+            tokens.append(parts.sums(tokenizer(path).lengths(parts.words)) + 1)
+            found = np.fromiter((stem(word) if word else -1 for word in parts.words), np.int64, len(parts.words))[parts.numbers]
+            text_of = np.repeat(np.arange(len(parts.ends)), np.diff(parts.ends, prepend=0))
+            text_of, found = np.divmod(np.unique(text_of[found >= 0] * STEMS + found[found >= 0]), STEMS)
+            stems += np.split(found.astype(np.int32), np.searchsorted(text_of, np.arange(1, len(parts.ends))))
+        return {"n_tokens": np.concatenate(tokens), "stems": stems}
 
-    return docs.select(docs[key], encode(docs[text]).alias("t")).select(key, "t.*")
+    return map_texts(docs.select(docs[key].alias(key), docs[text].alias("_text")), "_text", encode, "n_tokens bigint, stems array<int>")
 
 
 def fit_classifier(documents: DataFrame, labels: DataFrame, key: str = "doc_id", sample: int = SAMPLE) -> Classifier:
@@ -177,8 +177,13 @@ def copies(rate: Column, key: Column) -> Column:
 
 
 def mix(docs: DataFrame, rates: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` as often as their rates say, in the same columns. Rows with a null key stay once."""
-    taken = rates.where(F.col(key).isNotNull()).select(F.col(key).alias("_k"), copies(F.col("rate"), F.col(key)).alias("_n"))
-    rows = docs.join(taken.groupBy("_k").agg(F.max("_n").alias("_n")), docs[key] == F.col("_k"), "left")
-    often = F.when(F.col("_k").isNull(), 1).otherwise(F.col("_n"))
-    return rows.where(often > 0).withColumn("_i", F.explode(F.sequence(F.lit(1), often))).select(*[docs[c] for c in docs.columns])
+    """The rows of ``docs`` as often as their rates say, in the same columns.
+
+    Rows with a null key stay once. Of rows that share a key, each is taken as often as the largest of their rates says.
+    """
+    # One struct holds each row, so its columns may have any names.
+    rows = docs.select(docs[key].alias("k"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    taken = rates.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("k")).agg(F.max(copies(F.col("rate"), F.col(key))).alias("n"))
+    often = F.when(F.col("k").isNull(), 1).otherwise(F.col("n"))
+    rows = rows.join(taken, "k", "left").where(often > 0)
+    return rows.select("row", F.explode(F.sequence(F.lit(1), often))).select("row.*")

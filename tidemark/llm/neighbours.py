@@ -37,11 +37,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, index: Index = I
     Nearest first, ties to the smaller vec_id; the query's own id is left out.
     Vectors that are null, zero, of another length than most pivots, or that hold null
     or non-finite numbers take no part, nor do null ids. All candidates come back
-    if there are fewer than ``k``.
+    if there are fewer than ``k``; without a usable vector there is no row.
     """
     vectors, queries = (_usable(rows, key, vector) for rows in (vectors, queries))
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(index.sample).select("v").distinct().limit(index.pivots)
     pivots = [r.v for r in sample.collect()]
+    if not pivots:
+        return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     width = max(map(len, pivots), key=[len(p) for p in pivots].count, default=0)
     unit = _unit(np.array([p for p in pivots if len(p) == width], np.float64).reshape(-1, width))
     vectors, queries = (rows.where(F.size("v") == width) for rows in (vectors, queries))
@@ -71,6 +73,8 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
+    """Rows of length one. The largest number of each is made 1 first, so no square is too large or too small."""
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 

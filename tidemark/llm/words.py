@@ -8,20 +8,6 @@ _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)
 
 
-class Memo(dict):
-    """Remembers ``make(key)`` for up to ``room`` keys, then starts afresh."""
-
-    def __init__(self, make, room: int = 300_000):
-        super().__init__()
-        self.make, self.room = make, room
-
-    def __missing__(self, key):
-        if len(self) >= self.room:
-            self.clear()
-        value = self[key] = self.make(key)
-        return value
-
-
 def split_words(text: str | None) -> list[bytes]:
     """Maximal runs without space, tab, line feed, vertical tab, form feed or carriage return, A-Z
     lower-cased: the rules by which bytes are split and lower-cased."""
