@@ -59,6 +59,16 @@ def test_similar_groups_equal_brute_force(spark, odd_texts, size, percent):
         i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_quality_limits_follow_the_spread_of_each_source(spark):
+    """The same share of capitals is ordinary where documents differ much, and not where they are alike."""
+    words = lambda capitals: " ".join("Word" if i < capitals else f"word{i}" for i in range(100))
+    rows = [(i, words(2 + i % (30 if source == "wide" else 3)), "en", source) for source in ("wide", "narrow") for i in range(240)]
+    rows += [(999, " ".join(f"Some{i}" for i in range(100)), "en", source) for source in ("wide", "narrow")]
+    kept = quality.good_documents(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string"))
+    assert kept.where("doc_id < 999").count() == 480
+    assert [r.source for r in kept.where("doc_id = 999").collect()] == ["wide"]
+
+
 def test_similar_groups_of_null_keys_and_no_rows(spark):
     rows = spark.createDataFrame([(None, "a b c d"), (4, "a b c d"), (4, "a b c d")], "doc_id bigint, text string")
     got = [(r.doc_id, r.component_id) for r in jaccard.similar_groups(rows).collect()]

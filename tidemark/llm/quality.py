@@ -13,16 +13,17 @@ from tidemark.llm.staging import staged
 SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks"]
-# Measures of a document, and the least distance above the median that is out of the ordinary.
+# Measures of a document, and the least distance above the median that is out of the ordinary: it only decides where a
+# group hardly differs in the measure.
 MEASURES = {
     "symbol_share": ("n_symbols / word_chars", 0.02),
     "mark_share": ("n_marks / word_chars", 0.08),
-    "capital_share": ("n_capitals / word_chars", 0.3),
-    "repeat_share": ("n_repeat_words / n_words", 0.4),
-    "dup_line_share": ("n_dup_lines / n_lines", 0.6),
+    "capital_share": ("n_capitals / word_chars", 0.01),
+    "repeat_share": ("n_repeat_words / n_words", 0.3),
+    "dup_line_share": ("n_dup_lines / n_lines", 0.35),
 }
 # Times the distance from the median to the upper quartile that is out of the ordinary.
-SPREADS = 6
+SPREADS = 12
 # Documents from which on a language and source has thresholds of its own.
 OWN_GROUP = 200
 
