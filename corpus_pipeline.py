@@ -27,14 +27,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     Rows without an id stay.
     """
     row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    rows = docs.withColumn("_row", row)
-    groups = staged(jaccard.similar_groups(rows, size=5, percent=80, key="_row"), "similar-rows")
-    copies = groups.where("component_id <> _row").select("_row").distinct()
-    repeated = groups.where("component_id = _row").groupBy("_row").agg(F.count("*").alias("n")).where("n > 1")
-    repeated = staged(repeated.select("_row"), "repeated-rows")
-    single = rows.join(staged(copies.unionAll(repeated), "near-copies"), "_row", "left_anti")
-    first = rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
-    return single.unionAll(first).select(*docs.columns)
+    rows = docs.select(row.alias("row"), "text", F.struct(*[docs[c] for c in docs.columns]).alias("document"))
+    groups = staged(jaccard.similar_groups(rows, size=5, percent=80, key="row"), "similar-rows")
+    copies = groups.where("component_id <> row").select("row").distinct()
+    repeated = groups.where("component_id = row").groupBy("row").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = staged(repeated.select("row"), "repeated-rows")
+    single = rows.join(staged(copies.unionAll(repeated), "near-copies"), "row", "left_anti")
+    first = rows.join(repeated, "row", "left_semi").dropDuplicates(["row"])
+    return single.unionAll(first).select("document.*")
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
