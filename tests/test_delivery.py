@@ -1,6 +1,7 @@
 """What streams remember: delivered positions, finished batches and the state of keyed topics."""
 
 import datetime as dt
+import json
 import os
 import random
 
@@ -12,7 +13,7 @@ from tests.test_recovery import StopOnce, _land, _run_with_restarts
 from tidemark.plans import restart_jobs, stream_jobs
 from tidemark.schemas import LOG_SCHEMA
 from tidemark.sinks import ledger_table
-from tidemark.streaming import delivered, keyed_state
+from tidemark.streaming import delivered, keyed_state, topic_tables
 from tidemark.streaming.sources import log_files
 
 NOON = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
@@ -104,3 +105,36 @@ def test_state_does_not_depend_on_order_repeats_or_restarts(spark, tmp_path):
     expected = sorted((p, k, v, o) for (p, k), (v, o) in last.items() if k is not None and v is not None)
     got = keyed_state.read_state(spark, str(tmp_path / "state"))
     assert sorted((r.partition, bytes(r.key), bytes(r.value), r.offset) for r in got.collect()) == expected
+
+
+def plain_members(value, members):
+    """What the typed column of a topic holds, from a decoded value; None where it gives no row."""
+    try:
+        found = json.loads(value)
+    except (ValueError, TypeError):
+        return None
+    if not isinstance(found, dict):
+        return None
+    fits = {"bigint": lambda x: type(x) is int and -2**63 <= x < 2**63, "string": lambda x: type(x) is str, "boolean": lambda x: type(x) is bool}
+    return tuple(found[name] if name in found and fits[kind](found[name]) else None for name, kind in members.items())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_topic_tables_equal_plain_parsing(spark, data_dir, tmp_path, folder):
+    path, base = os.path.join(data_dir, folder), str(tmp_path / "job")
+    got = {(r.topic, r.partition, r.offset): tuple(None if c is None else tuple(c) for c in r[4:])
+           for r in stream_jobs.topic_tables_load(spark, path, base).collect()}
+    expected, aside = {}, set()
+    for r in spark.read.parquet(f"{path}/topic_log.parquet").collect():
+        if r.topic in topic_tables.TOPICS:
+            value = None if r.value is None else bytes(r.value).decode("utf-8", "replace")
+            row = plain_members(value, topic_tables.TOPICS[r.topic][1])
+            if row is None:
+                aside.add((r.topic, r.partition, r.offset))
+            else:
+                expected[r.topic, r.partition, r.offset] = tuple(row if t == r.topic else None for t in topic_tables.TOPICS)
+    assert got == expected
+    assert sorted(map(tuple, topic_tables.set_aside(spark, base + "/tables").collect())) == sorted(aside)
+    assert stream_jobs.topic_tables_load(spark, path, base).count() == len(expected)
+    trips = topic_tables.read_topic(spark, base + "/tables", "trips")
+    assert trips.columns[3:] == list(topic_tables.TOPICS["trips"][1])

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from tidemark.plans import feed_jobs, ledger_jobs, log_jobs, replay_jobs
+from tidemark.sinks import log_table
 from tidemark.sources.log import from_positions
 
 
@@ -42,6 +43,18 @@ def test_many_start_positions_still_push_an_offset_filter(spark, tmp_path):
     assert sorted(r.offset for r in replay.collect()) == list(range(500, 1000))
 
 
+def test_replay_of_an_archive_reads_only_folders_from_its_start_on(spark, tmp_path):
+    size = 1_000_000
+    rows = spark.range(4).selectExpr(
+        "cast(null AS binary) AS key", "cast(null AS binary) AS value", "'a' AS topic", "0 AS partition", f"id * {size} AS offset",
+        "timestamp_millis(id) AS timestamp", "0 AS timestampType")
+    log_table.write_archive(rows, str(tmp_path / "log"))
+    starts = spark.createDataFrame([("a", 0, 2 * size)], "topic string, partition int, start_offset bigint")
+    replay = from_positions(log_table.read_archive(spark, str(tmp_path / "log")), starts, "start_offset")
+    assert "offset_range" in plan_of(replay).split("PartitionFilters:")[1].split("\n")[0]
+    assert sorted(r.offset for r in replay.collect()) == [2 * size, 3 * size]
+
+
 def test_projection_reaches_the_scan(spark, folder):
     plan = plan_of(ledger_jobs.ledger_batch_times(spark, folder))
     assert "from_offset" not in plan.split("ReadSchema:")[1].split("\n")[0]

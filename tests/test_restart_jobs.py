@@ -54,12 +54,13 @@ def test_station_moves(spark, tmp_path):
     # Messages made up for the test.
     trip = {"start_station": "A", "end_station": "B", "start_time": 3599, "duration_s": 1}
     truck = {"from_station": "B", "to_station": "A", "bikes": 4}
-    broken = [{**trip, "duration_s": "1"}, {**trip, "end_station": None}, {**trip, "start_time": 1.5}]
+    broken = [{**trip, "duration_s": "1"}, {**trip, "end_station": None}, {**trip, "start_time": 1.5},
+              {**trip, "start_time": 1_772_323_200_000_000}, {**trip, "start_time": 2**63 - 1}]
     rows = [("trips", 1, 0, json.dumps(trip)), ("trips", 1, 0, json.dumps(trip)), ("trips", 2, 0, None),
             ("trips", 3, 0, "{} x"), ("rebalancing", 1, 7200, json.dumps(truck)), ("rebalancing", 2, 0, json.dumps(trip))]
     rows += [("trips", 10 + i, 0, json.dumps(b)) for i, b in enumerate(broken)]
     log = _log(spark, rows)
-    assert station_moves(log).where("moves IS NULL").count() == 6
+    assert station_moves(log).where("moves IS NULL").count() == 8
     log.write.parquet(str(tmp_path / "topic_log.parquet"))
     flow = station_flow_hourly(spark, str(tmp_path)).withColumn("hour", F.unix_seconds("hour"))
     assert sorted(map(tuple, flow.collect())) == [

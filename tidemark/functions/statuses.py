@@ -64,6 +64,8 @@ def _fits(kind: Column, json_kind: str) -> Column:
         return kind.isin(INTEGER_KINDS)
     if json_kind == "string":
         return kind == "STRING"
+    if json_kind == "boolean":
+        return kind == "BOOLEAN"
     if json_kind == "object":
         return kind.startswith("OBJECT")
     raise ValueError(json_kind)

@@ -10,6 +10,8 @@ from tidemark.sinks.storage import job_folder
 from tidemark.sources import tables
 
 HOUR_S = 3600
+# The seconds that a timestamp can name: years 1 to 9999.
+FIRST_S, LAST_S = -62_135_596_800, 253_402_300_799
 COUNTS = ["departures", "arrivals", "moved_out", "moved_in"]
 
 
@@ -22,8 +24,8 @@ def _move(station: Column, second: Column, **counts) -> Column:
 def station_moves(log: DataFrame) -> DataFrame:
     """Every trip and truck message once, by position, with its ``moves`` at two stations.
 
-    ``moves`` is null where the value is no JSON object or lacks a member of
-    the right type. Repeated rows are removed after parsing, so that only
+    ``moves`` is null where the value is no JSON object, lacks a member of
+    the right type or names a time that does not exist. Repeated rows are removed after parsing, so that only
     moves are shuffled, not payloads.
     """
     one, v = F.lit(1), F.col("_v")
@@ -36,11 +38,12 @@ def station_moves(log: DataFrame) -> DataFrame:
         number("bikes").alias("bikes"),
         F.when(F.col("topic") == "trips", text("start_station")).otherwise(text("from_station")).alias("a"),
         F.when(F.col("topic") == "trips", text("end_station")).otherwise(text("to_station")).alias("b"))
-    a, b, start, end = F.col("a"), F.col("b"), F.col("start"), F.col("start") + F.col("duration")
+    a, b, start, end = F.col("a"), F.col("b"), F.col("start"), F.try_add("start", "duration")
     stations = a.isNotNull() & b.isNotNull()
+    in_time = start.between(FIRST_S, LAST_S) & end.between(FIRST_S, LAST_S)
     trip = F.array(_move(a, start, departures=one), _move(b, end, arrivals=one))
     truck = F.array(_move(a, F.col("_at"), moved_out=F.col("bikes")), _move(b, F.col("_at"), moved_in=F.col("bikes")))
-    moves = (F.when(stations & (F.col("topic") == "trips") & end.isNotNull(), trip)
+    moves = (F.when(stations & (F.col("topic") == "trips") & in_time, trip)
              .when(stations & (F.col("topic") == "rebalancing") & F.col("bikes").isNotNull(), truck))
     return fields.select(*POSITION, moves.alias("moves")).distinct()
 

@@ -13,6 +13,9 @@ LOG_SCHEMA = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
+# The column by which an archive of the log is partitioned within a topic, and the offsets that share a folder.
+OFFSET_RANGE, OFFSETS_PER_RANGE = "offset_range", 1_000_000
+
 # One stored ledger row: the half-open range [from_offset, until_offset) that a
 # consumer's batch read from one partition, and when the row was written.
 LEDGER_SCHEMA = T.StructType([

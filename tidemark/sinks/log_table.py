@@ -1,8 +1,8 @@
 """The clean log archive and the replay sink, both keyed by log position."""
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
-from tidemark.schemas import LOG_SCHEMA, POSITION
+from tidemark.schemas import LOG_SCHEMA, OFFSET_RANGE, OFFSETS_PER_RANGE, POSITION
 
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 
@@ -40,8 +40,14 @@ def split_clean(log: DataFrame):
 
 
 def write_archive(clean: DataFrame, path: str) -> None:
-    """Write the clean log partitioned by topic; a rerun replaces the whole table."""
-    clean.write.mode("overwrite").partitionBy("topic").parquet(path)
+    """Write the clean log partitioned by topic and range of offsets; a rerun replaces the whole table."""
+    ranged = clean.withColumn(OFFSET_RANGE, F.floor(F.col("offset") / OFFSETS_PER_RANGE))
+    ranged.write.mode("overwrite").partitionBy("topic", OFFSET_RANGE).parquet(path)
+
+
+def read_archive(spark, path: str) -> DataFrame:
+    """The clean log with its range column, so that a replay reads only the folders from its start on."""
+    return spark.read.schema(T.StructType([*LOG_SCHEMA.fields, T.StructField(OFFSET_RANGE, T.LongType())])).parquet(path)
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:

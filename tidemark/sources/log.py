@@ -3,26 +3,19 @@
 Start modes mirror a log consumer's options: from each partition's first
 retained offset (``beginning``), from each partition's end as of a time
 (``latest``), or from the positions a recorded batch stored in the ledger
-(replay). The ledger's positions are one row per partition. A few of them are
-read to the driver and written out as an exact literal filter (topic,
-partition and lowest offset per partition) that reaches the Parquet scan; many
-give it the lowest offset of each topic, and are measured and broadcast only
-under the size bound.
+(replay). The ledger's positions are one row per partition. The lowest one of
+each topic also becomes a filter that reaches the Parquet scan. In an archive
+partitioned by offset range, it prunes whole folders.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, functions as F
 
 from tidemark.functions.starts import clean_topics, parse_start
-from tidemark.operators.guards import broadcast_if_small
 from tidemark.operators.ledger import batch_entries, current_ledger
 from tidemark.operators.log import messages, of_topics
+from tidemark.schemas import OFFSET_RANGE, OFFSETS_PER_RANGE
 
 LOG_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
-# Up to this many start positions, the exact per-partition predicate is also
-# written out as literals so the scan can skip row groups.
-LITERAL_POSITION_LIMIT = 64
 
 
 def read_beginning(log: DataFrame, topics) -> DataFrame:
@@ -44,33 +37,22 @@ def from_positions(log: DataFrame, positions: DataFrame, pos_col: str, cols=LOG_
                    required: bool = False) -> DataFrame:
     """Distinct messages of the positioned partitions at or above their position.
 
-    Only partitions present in ``positions`` are read (an inner join). Up to
-    LITERAL_POSITION_LIMIT positions are read to the driver once: they become
-    a literal filter the Parquet scan can use and a broadcast table of known
-    size. More positions are counted and broadcast only under the size bound;
-    the scan then skips what lies below the lowest position of each topic.
-    With ``required``, an empty position table raises ``LookupError``.
+    Only partitions present in ``positions`` are read (an inner join). The
+    plan is the same for any number of them. With ``required``, an empty
+    position table raises ``LookupError``.
     """
     pos = positions.select("topic", "partition", F.col(pos_col).alias("_start"))
-    head = pos.limit(LITERAL_POSITION_LIMIT + 1).collect()
-    if required and not head:
+    # One row for each topic that the consumer reads.
+    lowest = pos.where("topic IS NOT NULL AND _start IS NOT NULL").groupBy("topic").agg(F.min("_start").alias("start")).collect()
+    if required and not lowest:
         raise LookupError("no start positions: the batch was never recorded")
-    rows = log
-    if len(head) <= LITERAL_POSITION_LIMIT:
-        if not head:
-            return messages(log.limit(0), *cols)
-        exact = [(F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"]) &
-                 (F.col("offset") >= r["_start"]) for r in head]
-        rows = rows.where(reduce(lambda a, b: a | b, exact))
-        side = F.broadcast(log.sparkSession.createDataFrame(head, pos.schema))
-    else:
-        # One row for each topic that the consumer reads.
-        lowest = pos.groupBy("topic").agg(F.min("_start").alias("_start")).collect()
-        rows = rows.where(reduce(lambda a, b: a | b, [
-            (F.col("topic") == r["topic"]) & (F.col("offset") >= r["_start"]) for r in lowest if r["topic"] is not None
-            and r["_start"] is not None] or [F.lit(False)]))
-        side = broadcast_if_small(pos, pos.count())
-    picked = rows.join(side, ["topic", "partition"]).where(F.col("offset") >= F.col("_start"))
+    needed = F.lit(False)
+    for topic, start in lowest:
+        of_topic = (F.col("topic") == topic) & (F.col("offset") >= start)
+        if OFFSET_RANGE in log.columns:
+            of_topic &= F.col(OFFSET_RANGE) >= start // OFFSETS_PER_RANGE
+        needed |= of_topic
+    picked = log.where(needed).join(pos, ["topic", "partition"]).where(F.col("offset") >= F.col("_start"))
     return messages(picked, *cols)
 
 
