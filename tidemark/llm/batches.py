@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, types as T
 
 # Characters whose results are made and handed on together.
-STEP_CHARS = 1 << 22
+STEP_CHARS = 1 << 21
 
 
 def map_texts(rows: DataFrame, text: str, make: Callable[[list], dict[str, object]], added: str) -> DataFrame:

@@ -45,8 +45,7 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of every document and whether it passes the thresholds of its language and source."""
     docs = _table(spark, folder, "documents")
-    counts = docs.select("doc_id", "lang", "source", quality.counted(docs["text"]).alias("c"))
-    counts = staged(counts.select("doc_id", "lang", "source", "c.*"), "document-counts")
+    counts = staged(quality.with_counts(docs.select("doc_id", "lang", "source", "text"), "text"), "document-counts")
     return quality.judged(counts, quality.thresholds(counts)).select(
         "doc_id", *quality.COUNTS[:5], "base_failed", "kept", "exceeded")
 

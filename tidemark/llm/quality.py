@@ -6,8 +6,9 @@ where it lies far outside the usual spread of its group. Sketches merge, so a
 group with few documents takes the sketch of its whole language.
 """
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
+from tidemark.llm.batches import map_texts
 from tidemark.llm.staging import staged
 
 SPACE = " \t\n\v\f\r"
@@ -49,15 +50,10 @@ def count_text(text: str | None) -> tuple[int, ...]:
             sum(map(text.count, "ABCDEFGHIJKLMNOPQRSTUVWXYZ")), sum(map(text.count, "!?|")))
 
 
-def counted(text: Column) -> Column:
-    """COUNTS of a text as one struct."""
-    import pandas as pd
-
-    @F.pandas_udf(", ".join(f"{name} bigint" for name in COUNTS))
-    def count(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([count_text(one) for one in texts], columns=COUNTS)
-
-    return count(text)
+def with_counts(rows: DataFrame, text: str) -> DataFrame:
+    """``rows`` with the COUNTS of their texts in place of the texts."""
+    return map_texts(rows, text, lambda texts: dict(zip(COUNTS, zip(*map(count_text, texts)))),
+                     ", ".join(f"{name} bigint" for name in COUNTS))
 
 
 def thresholds(documents: DataFrame) -> DataFrame:
@@ -101,7 +97,7 @@ def good_documents(docs: DataFrame) -> DataFrame:
     The counts are taken once for the thresholds and again for the verdict, so
     no text is written or moved.
     """
-    counts = counted(docs["text"]).alias("c")
-    limits = thresholds(docs.select("lang", "source", counts).select("lang", "source", "c.*"))
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"), "lang", "source", counts)
-    return judged(rows.select("_row", "lang", "source", "c.*"), limits).where("kept").select("_row.*")
+    text = docs["text"].alias("_text")
+    limits = thresholds(with_counts(docs.select("lang", "source", text), "_text"))
+    rows = with_counts(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"), "lang", "source", text), "_text")
+    return judged(rows, limits).where("kept").select("_row.*")

@@ -14,9 +14,9 @@ import numpy as np
 
 END_ID = 1
 # Characters worked on together, which bounds what one step holds in memory.
-_STEP_CHARS = 1 << 22
+_STEP_CHARS = 1 << 21
 # Distinct parts a worker process learns before it forgets those that it has not met since the last time.
-_ROOM = 250_000
+_ROOM = 150_000
 # Letters that stay one letter when normalized and lower-cased, and marks that always begin a token after them.
 _LETTER, _MARK = "A-Za-zÀ-ÖØ-öø-įı-ſ", ".,!?;:#$%&*"
 # The characters that stand for bytes in byte-level vocabularies: visible ones for themselves, then from U+0100 on.
