@@ -188,11 +188,30 @@ def distinct_rows_with_copies(table: DataFrame) -> DataFrame:
     return table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
 
 
-def batch_views(lines: DataFrame) -> DataFrame:
-    """The load's statement run over each landed file's rows, all files in one plan.
+def batch_views(lines: DataFrame, view: str = "landed_statuses") -> DataFrame:
+    """The load's statement over the rows of every landed file.
 
-    Equal to registering each file's rows as the view and selecting the five
-    stored fields from it, file after file; see the streaming job for the
-    per-batch view form.
+    The rows become the view ``view``, replacing an earlier one, and one
+    statement reads them all with the names of their files. The streaming load
+    does the same for each micro-batch.
     """
-    return status_rows(lines, keep=("file_name",))
+    status_rows(lines, keep=("file_name",)).createOrReplaceTempView(view)
+    return lines.sparkSession.sql(f"SELECT file_name, {', '.join(STATUS_FIELDS)} FROM {view}")
+
+
+def filled_ids(archive: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every row of the status table, ids taken from the feed where a row has none.
+
+    A row equals a feed status with the same creation text, text and author.
+    ``candidates`` counts the ids of such statuses; only a single one is taken.
+    """
+    key = ["createdAt", "text", "author"]
+    known = status_rows(lines, keep=()).select("createdAt", "text", F.col("user.id").alias("author"), "id").dropna().distinct()
+    known = known.groupBy(*key).agg(F.count("*").alias("_n"), F.min("id").alias("_id"))
+    rows = archive.withColumn("author", F.col("user.id"))
+    # Only rows that can equal a status are shuffled by what they hold.
+    complete = F.expr("id IS NULL AND createdAt IS NOT NULL AND text IS NOT NULL AND author IS NOT NULL")
+    found = rows.where(complete).join(known, key, "left").withColumns(
+        {"id": F.when(F.col("_n") == 1, F.col("_id")), "candidates": F.coalesce("_n", F.lit(0).cast("bigint"))})
+    others = rows.where(~complete).withColumn("candidates", F.when(F.col("id").isNull(), F.lit(0).cast("bigint")))
+    return found.select(*archive.columns, "candidates").unionByName(others.select(*archive.columns, "candidates"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import feed as D
+from tidemark.operators.members import schema_drift
 from tidemark.plans.params import KEYWORDS
 from tidemark.sources import tables
 
@@ -173,7 +174,7 @@ FROM (SELECT line_id, "createdAt",
 
 
 def batch_sql_view(spark: SparkSession, folder: str) -> DataFrame:
-    """The load's SELECT over each landed file's rows, all files together."""
+    """The load's SELECT, run once through a view that holds the rows of all landed files."""
     return D.batch_views(tables.feed_lines(spark, folder))
 
 
@@ -218,3 +219,8 @@ n AS (SELECT hour, hashtag, count(*) AS statuses FROM u WHERE hashtag <> '' GROU
 SELECT hour, row_number() OVER (PARTITION BY hour ORDER BY statuses DESC, hashtag) AS rank, hashtag, statuses FROM n
 QUALIFY rank <= 10
 """
+
+
+def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Day by day, which members of the feed's objects appear, vanish or change type."""
+    return schema_drift(tables.feed_lines(spark, folder))

@@ -12,6 +12,8 @@ CONSUMER = "dock-status-ingest"
 TOPICS = ["station_status", "bike_alerts"]
 # 2026-03-16 00:00:00 UTC in epoch ms: start time of the tail jobs and batch of the derived replay.
 MID_MONTH_MS = 1_773_619_200_000
+# 2026-03-23 00:00:00 UTC in epoch ms: start of the week whose demand is forecast.
+FORECAST_START_MS = 1_774_224_000_000
 # Words the keyword filter looks for.
 KEYWORDS = ["commute", "broken", "rain"]
 # Run name of statuses loaded by the feed jobs.

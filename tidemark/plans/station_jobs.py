@@ -1,10 +1,12 @@
-"""Bikes leaving and reaching stations, from the messages of trips and trucks."""
+"""Jobs about stations: bikes leaving and reaching them, outages, lost bikes, complaints and demand."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidemark.functions.decode import utf8_text
 from tidemark.functions.statuses import parsed, typed_member
+from tidemark.operators import demand, stations
 from tidemark.operators.log import of_topics
+from tidemark.plans.params import FORECAST_START_MS
 from tidemark.schemas import POSITION
 from tidemark.sinks.storage import job_folder
 from tidemark.sources import tables
@@ -61,3 +63,26 @@ def station_flow_hourly(spark: SparkSession, folder: str) -> DataFrame:
     sums = (stored.where("readable").select(F.inline("moves")).groupBy("station", "hour")
             .agg(*[F.sum(name).alias(name) for name in COUNTS]))
     return sums.withColumn("net", F.expr("arrivals + moved_in - departures - moved_out"))
+
+
+def station_outage_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which a station reported no bike to rent or no free dock."""
+    return stations.outage_periods(stations.station_reports(tables.topic_log(spark, folder), "bikes_available", "docks_available"))
+
+
+def station_stock_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change in a station's reported bikes, and the part that neither trips nor trucks explain."""
+    log = tables.topic_log(spark, folder)
+    return stations.stock_changes(stations.station_reports(log, "bikes_available"), stations.bike_moves(log))
+
+
+def status_station_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post that names a station beside what that station had last reported."""
+    reports = stations.station_reports(tables.topic_log(spark, folder), "bikes_available", "docks_available")
+    return stations.last_reports(stations.station_mentions(tables.feed_lines(spark, folder)), reports)
+
+
+def station_demand_forecast(spark: SparkSession, folder: str, start_ms: int = FORECAST_START_MS) -> DataFrame:
+    """Departures of every station and hour of the week from ``start_ms``, forecast from the three weeks before."""
+    start_s = start_ms // 1000
+    return demand.forecast(demand.hourly_departures(tables.topic_log(spark, folder), start_s), start_s)

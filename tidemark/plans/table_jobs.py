@@ -193,6 +193,30 @@ def repair_copies(spark: SparkSession, table: str) -> int:
     return n
 
 
+def status_id_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill in the ids that rows of the earlier table version lack, from the feed lines with the same statuses.
+
+    The filled table replaces the old one in one step. Returns its rows with
+    the number of ids that each row without one could have had.
+    """
+    base = job_folder(spark, "status-ids")
+    table = base + "/status"
+    versions.publish(status_table.align(tables.status_archive(spark, folder)), table)
+    D.filled_ids(versions.read(spark, table), tables.feed_lines(spark, folder)).write.parquet(base + "/filled")
+    filled = spark.read.parquet(base + "/filled")
+    versions.publish(filled.drop("candidates"), table)
+    return filled
+
+
+FILLED_IDS_SQL = f"""
+WITH known AS (SELECT "createdAt", text, "user".id AS author, count(DISTINCT id) AS n, min(id) AS id
+               FROM {STATUS_ROWS_SQL} s WHERE id IS NOT NULL GROUP BY ALL)
+SELECT a."createdAt", a."user", a.text, a."retweetCount", COALESCE(a.id, CASE WHEN n = 1 THEN k.id END) AS id,
+  run_name, batch_id, CASE WHEN a.id IS NULL THEN COALESCE(n, 0) END AS candidates
+FROM status_archive a LEFT JOIN known k ON a."createdAt" = k."createdAt" AND a.text = k.text AND a."user".id = k.author
+"""
+
+
 UPSERTED_STATUSES_SQL = f"""
 WITH s AS {STATUS_ROWS_SQL},
 feed AS (SELECT "createdAt", "user", text, "retweetCount", id, 'feed' AS origin FROM s WHERE id IS NOT NULL
