@@ -5,6 +5,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
 from tidemark.operators import feed
@@ -61,3 +62,11 @@ def test_drift_by_day(spark, data_dir, folder):
 
 def test_drift_of_no_lines(spark):
     assert schema_drift(spark.createDataFrame([], "landed_at timestamp, value string")).isEmpty()
+
+
+def test_repeated_member_names_keep_the_last_value(spark):
+    """Lines made up for the test."""
+    values = ['{"id":1,"id":2}', '{"id":3,"user":{"id":4,"id":5}}', '{"id":6},"v":{"id":7}', '1,"v":2']
+    lines = spark.createDataFrame(list(enumerate(values)), "line_id bigint, value string").withColumn("file_name", F.lit("f"))
+    assert sorted((r.id, r.user and r.user.id) for r in feed.status_rows(lines).collect()) == [(2, None), (3, 5)]
+    assert {r.line_id: r.reason for r in feed.quarantine(lines).collect()} == {2: "malformed", 3: "malformed"}

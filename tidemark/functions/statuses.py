@@ -8,7 +8,7 @@ mismatched; strings are never converted to numbers. All of this stays inside
 JVM expressions, so parsing runs in whole-stage code generation.
 """
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, SparkSession, functions as F
 
 # JSON integer kinds a VARIANT reports for numbers that fit in 64 bits.
 INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -35,6 +35,14 @@ US_DATE_FORM = (r"\A(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{1,2}
 ISO_DATE_FORM = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let the session's JSON parser take objects that repeat a member name; the last one counts.
+
+    Without this setting such an object counts as malformed.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 def parsed(value: Column) -> Column:
     """The line as a VARIANT, null when it is not one valid JSON value.
 

@@ -14,6 +14,7 @@ PARSED_FIELDS = ["createdAt", "id", "text", "source", "retweetCount", "user", "h
 
 
 def with_variant(lines: DataFrame) -> DataFrame:
+    S.accept_repeated_names(lines.sparkSession)
     return lines.withColumn("_v", S.parsed(F.col("value")))
 
 
@@ -31,6 +32,7 @@ def _keep_where(df: DataFrame, cols: dict, keep) -> DataFrame:
 
 def object_lines(lines: DataFrame) -> DataFrame:
     """Lines whose value is a JSON object, with the parsed value as ``_v``."""
+    S.accept_repeated_names(lines.sparkSession)
     return _keep_where(lines, {"_v": S.parsed(F.col("value"))}, lambda r: S.is_object(r["_v"]))
 
 

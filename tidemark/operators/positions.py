@@ -17,7 +17,7 @@ from tidemark.sinks.storage import shared_base
 __all__ = ["CHUNK", "count_below"]
 
 
-def count_below(msgs: DataFrame, positions: DataFrame, pos_col) -> DataFrame:
+def count_below(msgs: DataFrame, positions: DataFrame, pos_col, with_rest: bool = False) -> DataFrame:
     """Add ``below`` (messages of the partition with offset < position) and
     ``total`` (all messages of the partition) to every row of ``positions``.
 
@@ -25,6 +25,8 @@ def count_below(msgs: DataFrame, positions: DataFrame, pos_col) -> DataFrame:
     holds topic, partition and the position column(s) plus any other columns,
     kept as they are. With a list of position columns, all are counted in the
     same pass over the messages and the counts come out as ``below_<column>``.
+    With a single one, ``with_rest`` adds ``rest``: the messages at or above the
+    position, counted from the other end and not as a difference.
     """
     cols = [pos_col] if isinstance(pos_col, str) else list(pos_col)
     shared_base(positions.sparkSession)
@@ -49,6 +51,7 @@ def count_below(msgs: DataFrame, positions: DataFrame, pos_col) -> DataFrame:
     whole = Window.partitionBy("topic", "partition")
     chunks = chunks.select("topic", "partition", "_c",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before_chunk"),
+                           F.coalesce(F.sum("_n").over(earlier.rowsBetween(1, Window.unboundedFollowing)), F.lit(0)).alias("_after_chunk"),
                            F.sum("_n").over(whole).alias("total"))
 
     # Inside a marked chunk: positions sorted in among messages; a position sorts
@@ -59,13 +62,15 @@ def count_below(msgs: DataFrame, positions: DataFrame, pos_col) -> DataFrame:
                           F.lit(None).cast(mk.schema["_row"].dataType).alias("_row"))
     run = (Window.partitionBy("topic", "partition", "_c").orderBy("_o", "_w")
            .rowsBetween(Window.unboundedPreceding, 0))
-    inner = (mk.unionByName(ms).withColumn("_in_chunk", F.sum("_w").over(run))
+    onward = run.rowsBetween(0, Window.unboundedFollowing)
+    inner = (mk.unionByName(ms).withColumns({"_in_chunk": F.sum("_w").over(run), "_onward": F.sum("_w").over(onward)})
              .where(F.col("_w") == 0))
     out = inner.join(chunks, ["topic", "partition", "_c"], "left").select(
         "_row", "_k", (F.coalesce("_before_chunk", F.lit(0)) + F.col("_in_chunk")).cast("bigint").alias("below"),
-        F.coalesce("total", F.lit(0)).cast("bigint").alias("total"))
+        F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
+        (F.coalesce("_after_chunk", F.lit(0)) + F.col("_onward")).cast("bigint").alias("rest"))
     if len(cols) == 1:
-        return out.select("_row.*", "below", "total")
+        return out.select("_row.*", "below", "total", *["rest"] * with_rest)
     per_row = out.groupBy("_row").agg(
         *[F.max(F.when(F.col("_k") == k, F.col("below"))).alias(f"below_{c}") for k, c in enumerate(cols)],
         F.max("total").alias("total"))

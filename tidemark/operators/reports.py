@@ -145,13 +145,9 @@ def range_counts(current: DataFrame, log: DataFrame) -> DataFrame:
 def replay_coverage(current: DataFrame, log: DataFrame) -> DataFrame:
     """For every recorded row: messages before its start, replayed from it, and total, each counted on its own."""
     rows = current.select("consumer", "batch_time_ms", "topic", "partition", "from_offset")
-    key = ["consumer", "batch_time_ms", "topic", "partition"]
-    before = count_below(log, rows, "from_offset").select(*key, F.col("below").alias("before"), "total")
-    # Counted from the end of the log, the messages from a start on are those below it.
-    from_end = log.withColumn("offset", -F.col("offset"))
-    after = count_below(from_end, rows.withColumn("from_offset", 1 - F.col("from_offset")), "from_offset")
-    return before.join(after.select(*key, F.col("below").alias("replayed")), key).select(
-        *key, "before", "replayed", "total", (F.col("before") + F.col("replayed") == F.col("total")).alias("covered"))
+    return count_below(log, rows, "from_offset", with_rest=True).select(
+        "consumer", "batch_time_ms", "topic", "partition", F.col("below").alias("before"), F.col("rest").alias("replayed"), "total",
+        (F.col("below") + F.col("rest") == F.col("total")).alias("covered"))
 
 
 def snapshot_vs_active(log: DataFrame, interval_ms: int) -> DataFrame:
@@ -159,16 +155,14 @@ def snapshot_vs_active(log: DataFrame, interval_ms: int) -> DataFrame:
     active-only ranges, and how many partitions the active-only ledger drops."""
     snap = snapshot(log, interval_ms)
     act = active_ranges(log.select("topic", "partition", "offset", "timestamp"), interval_ms)
-    full = (count_below(log, snap.select("batch_time_ms", "topic", "partition", "from_offset"), "from_offset")
-            .groupBy("batch_time_ms").agg(F.sum(F.col("total") - F.col("below")).alias("full_rows"),
-                                          F.count("*").alias("_parts")))
-    active = (count_below(log, act.select("batch_time_ms", "topic", "partition", "from_offset"), "from_offset")
-              .groupBy("batch_time_ms").agg(F.sum(F.col("total") - F.col("below")).alias("active_rows"),
-                                            F.count("*").alias("_active")))
-    j = full.join(active, "batch_time_ms", "left")
-    return j.select("batch_time_ms", F.col("full_rows").cast("bigint").alias("full_rows"),
-                    F.coalesce(F.col("active_rows"), F.lit(0)).cast("bigint").alias("active_rows"),
-                    (F.col("_parts") - F.coalesce(F.col("_active"), F.lit(0))).cast("bigint").alias("dropped_partitions"))
+    starts = lambda ranges, full: ranges.select("batch_time_ms", "topic", "partition", "from_offset", F.lit(full).alias("full"))
+    # Both kinds of start are counted in one pass over the log.
+    counted = count_below(log, starts(snap, True).unionByName(starts(act, False)), "from_offset")
+    rows = F.col("total") - F.col("below")
+    return counted.groupBy("batch_time_ms").agg(
+        F.sum(F.when(F.col("full"), rows).otherwise(0)).alias("full_rows"),
+        F.sum(F.when(F.col("full"), 0).otherwise(rows)).alias("active_rows"),
+        (F.count_if("full") - F.count_if(~F.col("full"))).alias("dropped_partitions"))
 
 
 def chain_break_messages(current: DataFrame, log: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidemark.functions.decode import utf8_text
-from tidemark.functions.statuses import parsed, typed_member
+from tidemark.functions.statuses import accept_repeated_names, parsed, typed_member
 from tidemark.operators import demand, stations
 from tidemark.operators.log import of_topics
 from tidemark.plans.params import FORECAST_START_MS
@@ -30,6 +30,7 @@ def station_moves(log: DataFrame) -> DataFrame:
     the right type or names a time that does not exist. Repeated rows are removed after parsing, so that only
     moves are shuffled, not payloads.
     """
+    accept_repeated_names(log.sparkSession)
     one, v = F.lit(1), F.col("_v")
     text = lambda name: typed_member(v, f"$.{name}", "string", "string")
     number = lambda name: typed_member(v, f"$.{name}", "integer", "bigint")

@@ -7,7 +7,7 @@ are no JSON object are set aside with their position.
 from pyspark.sql import DataFrame, functions as F
 
 from tidemark.functions.decode import utf8_text
-from tidemark.functions.statuses import is_object, parsed, typed_member
+from tidemark.functions.statuses import accept_repeated_names, is_object, parsed, typed_member
 from tidemark.schemas import POSITION
 from tidemark.sinks.storage import read_written
 from tidemark.streaming import delivered
@@ -33,6 +33,7 @@ def typed_messages(log: DataFrame) -> DataFrame:
 
     A member that is missing, null or of another JSON type is null by itself.
     """
+    accept_repeated_names(log.sparkSession)
     rows = log.where(F.col("topic").isin(*TOPICS)).select(*POSITION, "timestamp", parsed(utf8_text(F.col("value"))).alias("_v"))
     v = F.col("_v")
     typed = [F.when((F.col("topic") == topic) & is_object(v), F.struct(
