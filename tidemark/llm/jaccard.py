@@ -3,16 +3,23 @@
 Candidates come from PartEnum signatures. Sets of a size band differ in at
 most k elements if they are similar enough. The hash domain is cut into more
 than k parts, so two such sets agree on at least one whole part, and the
-content of each part is a signature. Sets that share a signature are compared
-exactly. Equal sets count as one, and pairs that are already connected are not
-compared again, so a large group of copies costs no more than its size.
+content of each part is a signature. Of the sets that share a signature, the
+one that meets others most often is compared with the rest exactly. Equal sets
+count as one, so a large group of copies costs no more than its size.
+
+Sets that this leaves apart are cut once more, into many more parts than k.
+Similar ones still differ in at most k of them, so they share one of the k + 1
+parts of each that the fewest sets have. A set with more than k parts of its
+own is similar to none. So near copies that stay below the threshold drop out
+before they are paired with each other.
 """
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidemark.llm.batches import map_texts
 from tidemark.llm.components import components
@@ -24,6 +31,10 @@ _HALF = np.uint64(32)
 # Parts of the hash domain whose elements are counted for a first comparison, and the bits below a part's number.
 COUNTS = 128
 _COUNTED = np.uint64(57)
+# The largest size of a band for every 100 of its smallest, in the first cut and in the second.
+WIDE, NARROW = 125, 105
+# Parts of the second cut for each element in which similar sets may differ, and the sets cut at a time.
+FINE_PARTS, FINE_SETS = 6, 256
 
 
 class Band(NamedTuple):
@@ -37,7 +48,7 @@ class Band(NamedTuple):
 
 
 @lru_cache(maxsize=1 << 16)
-def bands_of(size: int, percent: int) -> tuple[Band, ...]:
+def bands_of(size: int, percent: int, width: int = WIDE) -> tuple[Band, ...]:
     """The bands where a set of this size is looked for: its own, and larger ones with similar sets.
 
     Bands where similar sets are equal are left out.
@@ -45,7 +56,7 @@ def bands_of(size: int, percent: int) -> tuple[Band, ...]:
     found = []
     low, number = 1, 0
     while 100 * size >= percent * low:
-        high = low * 5 // 4
+        high = low * width // 100
         differ = 2 * high * (100 - percent) // (100 + percent)
         if size <= high and differ:
             found.append(Band(number, low, high, differ, differ + 2 + differ // 12))
@@ -53,6 +64,20 @@ def bands_of(size: int, percent: int) -> tuple[Band, ...]:
     return tuple(found)
 
 
+def _contents(elements: np.ndarray, sums: np.ndarray, band: Band, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of what each part of the domain holds, and how many elements that is."""
+    # Elements are sorted, so those of a part stand together.
+    part = ((elements >> _HALF) * np.uint64(parts)) >> _HALF
+    counts = np.bincount(part.astype(np.int64), minlength=parts)
+    ends = np.cumsum(counts)
+    content = sums[ends] - sums[ends - counts]
+    return mixed(content + np.arange(parts, dtype=np.uint64) * _PART + np.uint64(band.number)), counts
+
+
+def _sums(elements: np.ndarray) -> np.ndarray:
+    return np.concatenate(([np.uint64(0)], np.cumsum(mixed(elements), dtype=np.uint64)))
+
+
 def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     """One hash for each part of the domain, in each band of the set's size.
 
@@ -60,15 +85,9 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     more empty parts than there are parts beyond ``differ`` could meet a
     similar one in nothing but empty parts, so it gives these as well.
     """
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(mixed(elements), dtype=np.uint64)))
-    found = []
+    sums, found = _sums(elements), []
     for band in bands_of(len(elements), percent):
-        # Elements are sorted, so those of a part stand together.
-        part = ((elements >> _HALF) * np.uint64(band.parts)) >> _HALF
-        counts = np.bincount(part.astype(np.int64), minlength=band.parts)
-        ends = np.cumsum(counts)
-        content = sums[ends] - sums[ends - counts]
-        all_ = mixed(content + np.arange(band.parts, dtype=np.uint64) * _PART + np.uint64(band.number))
+        all_, counts = _contents(elements, sums, band, band.parts)
         empty = counts == 0
         found.append(all_ if empty.sum() >= band.parts - band.differ else all_[~empty])
     return np.concatenate(found) if found else np.empty(0, np.uint64)
@@ -141,18 +160,52 @@ def _links(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFr
     tried = staged(tried.where("a < b").distinct(), "pairs-with-hubs")
     links = staged(_similar(tried, compared, percent), "links-with-hubs")
 
-    # What the hubs left apart is compared pair by pair.
+    # What the hubs left apart is cut again, and compared where rare parts agree.
     root = components(links)
     apart = shared.join(root, shared.set_id == root.node, "left").select(
         "sig", "set_id", F.coalesce("root", "set_id").alias("root"))
     mixed_ = apart.groupBy("sig").agg(F.min("root").alias("l"), F.max("root").alias("h")).where("l < h")
-    apart = staged(apart.join(mixed_.select("sig"), "sig"), "unconnected")
-    other = apart.toDF("sig", "b", "other")
-    rest = apart.withColumnRenamed("set_id", "a").join(other, "sig").where("a < b AND root <> other")
-    rest = rest.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
+    apart = staged(apart.join(mixed_.select("sig"), "sig").select("set_id", "root").distinct(), "unconnected")
+    rare = staged(_rare_parts(compared.join(apart, "set_id"), percent), "rare-parts")
+    # Of two similar sets, the larger one is in its own band.
+    other = rare.select("sig", F.col("set_id").alias("other_id"), F.col("root").alias("other"))
+    rest = rare.where("own").join(other, "sig").where("root <> other")
+    rest = rest.select(F.least("set_id", "other_id").alias("a"), F.greatest("set_id", "other_id").alias("b")).distinct()
+    rest = rest.join(tried, ["a", "b"], "left_anti")
     return links.unionAll(staged(_similar(rest, compared, percent), "other-links"))
 
 
+def _rare_parts(sets: DataFrame, percent: int) -> DataFrame:
+    """sig, set_id, root and own: of every set and band the ``differ`` + 1 parts that the fewest sets have, if others have them.
+
+    ``own`` tells whether the band is that of the set's size. Parts without elements count as well.
+    """
+    def cut(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, FINE_SETS):
+                some, rows = batch.slice(start, FINE_SETS), []
+                for i, (set_, root) in enumerate(zip(some.column("set_id").to_pylist(), some.column("root").to_pylist())):
+                    elements = some.column("elements")[i].values.to_numpy(zero_copy_only=False).view(np.uint64)
+                    sums = _sums(elements)
+                    rows += [(set_, root, band.number, band.differ, int(band.low <= len(elements)),
+                              _contents(elements, sums, band, FINE_PARTS * band.differ + 1)[0].view(np.int64))
+                             for band in bands_of(len(elements), percent, NARROW)]
+                if rows:
+                    columns = zip(("set_id", "root", "band", "differ", "own"), zip(*[row[:5] for row in rows]))
+                    made = {name: pa.array(values, pa.int64()) for name, values in columns}
+                    yield pa.RecordBatch.from_pydict(made | {"parts": pa.array([row[5] for row in rows], pa.list_(pa.int64()))})
+
+    parts = sets.select("set_id", "root", "elements").mapInArrow(
+        cut, "set_id bigint, root bigint, band bigint, differ bigint, own bigint, parts array<bigint>")
+    parts = parts.select("set_id", "root", "band", "differ", "own", F.explode("parts").alias("sig"))
+    counts = parts.groupBy("sig").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("set_id", "band").orderBy("n", "sig")
+    return (parts.join(counts, "sig").withColumn("rank", F.row_number().over(order))
+            .where("rank <= differ + 1 AND n > 1").select("sig", "set_id", "root", F.expr("own = 1").alias("own")))
+
+
 def _elements(texts: DataFrame, size: int) -> DataFrame:
     """set_id, elements, their number, and how many fall into each of equal parts of the hash domain, of the texts ``t``."""
     def make(some: list) -> dict:
