@@ -3,9 +3,10 @@
 Candidates come from PartEnum signatures. Sets of a size band differ in at
 most k elements if they are similar enough. The hash domain is cut into more
 than k parts, so two such sets agree on at least one whole part, and the
-content of each part is a signature. Sets that share a signature are compared
-exactly. Equal sets count as one, and pairs that are already connected are not
-compared again, so a large group of copies costs no more than its size.
+content of each part is a signature. Of the sets that share a signature, each is
+compared exactly with the one that meets most others. Those left apart are
+compared where they also share one of their rarest elements. Equal sets count
+as one, so a large group of copies costs no more than its size.
 """
 
 from functools import lru_cache
@@ -137,22 +138,44 @@ def _links(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFr
     compared = staged(compared.dropDuplicates(["set_id"]), "compared-sets")
 
     hub = shared.join(degree, "set_id").groupBy("sig").agg(F.max_by("set_id", F.struct("n", "set_id")).alias("hub"))
-    tried = shared.join(hub, "sig").select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b"))
-    tried = staged(tried.where("a < b").distinct(), "pairs-with-hubs")
+    others = staged(shared.join(hub, "sig").where("set_id <> hub"), "sets-beside-hubs")
+    tried = others.select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b"))
+    tried = staged(tried.distinct(), "pairs-with-hubs")
     links = staged(_similar(tried, compared, percent), "links-with-hubs")
 
-    # What the hubs left apart is compared pair by pair.
+    # Of what the hubs left apart, only sets that share one of their rarest elements are compared.
     root = components(links)
-    apart = shared.join(root, shared.set_id == root.node, "left").select(
+    apart = others.join(root, others.set_id == root.node, "left").select(
         "sig", "set_id", F.coalesce("root", "set_id").alias("root"))
     mixed_ = apart.groupBy("sig").agg(F.min("root").alias("l"), F.max("root").alias("h")).where("l < h")
-    apart = staged(apart.join(mixed_.select("sig"), "sig"), "unconnected")
-    other = apart.toDF("sig", "b", "other")
-    rest = apart.withColumnRenamed("set_id", "a").join(other, "sig").where("a < b AND root <> other")
-    rest = rest.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
+    apart = apart.join(mixed_.select("sig"), "sig").select("set_id", "root").distinct()
+    rest = _share_rare(staged(apart, "unconnected"), compared, percent).join(tried, ["a", "b"], "left_anti")
     return links.unionAll(staged(_similar(rest, compared, percent), "other-links"))
 
 
+def _share_rare(apart: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets with different roots that have one of their rarest elements in common.
+
+    Two sets of n and m elements are only similar if at least percent / (100 + percent) * (n + m) are common. With all
+    sets in the same order, one of these is then among the first n + 1 less that many of the one, and likewise of the
+    other. Near copies that differ too much to be similar mostly have so many elements of their own that these come
+    first, so a large group of them gives few pairs.
+    """
+    sets = compared.join(apart, "set_id")
+    every = sets.select("set_id", "root", "n", F.explode("elements").alias("e"))
+    times = every.groupBy("e").agg(F.count("*").alias("times")).where("times > 1")
+    # Elements of one set only come first and meet nothing, so their number is all that counts.
+    met = every.join(times, "e").groupBy("set_id", "root", "n").agg(F.sort_array(F.collect_list(F.struct("times", "e"))).alias("met"))
+    first = met.select("set_id", "root", "n", (F.col("n") - F.size("met")).alias("own"), F.posexplode("met").alias("i", "m"))
+    first = first.select("set_id", "root", "n", F.col("m.e").alias("e"), (F.col("own") + F.col("i")).alias("at"))
+    first = staged(first.where(f"100 * at <= (100 - {percent}) * n"), "rare-elements")
+    side = lambda name: first.select("e", *[F.col(c).alias(f"{c}_{name}") for c in ("set_id", "root", "n", "at")])
+    enough = f"{percent} * (n_a + n_b)"
+    pairs = side("a").join(side("b"), "e").where("set_id_a < set_id_b AND root_a <> root_b").where(
+        f"{enough} <= {100 + percent} * (n_a - at_a) AND {enough} <= {100 + percent} * (n_b - at_b)")
+    return pairs.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
+
+
 def _elements(texts: DataFrame, size: int) -> DataFrame:
     """set_id, elements, their number, and how many fall into each of equal parts of the hash domain, of the texts ``t``."""
     def make(some: list) -> dict:
