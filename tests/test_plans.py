@@ -4,6 +4,7 @@ and no Python evaluation anywhere."""
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -76,6 +77,13 @@ def test_ordered_scans_are_split_by_offset_chunk(spark, folder):
     assert "hashpartitioning(topic" in plan and "_c" in plan
 
 
+def test_coverage_adds_each_message_once_from_both_ends(spark, folder):
+    """A frame from a row to the end of its chunk would add up the rest of the chunk again for every row."""
+    plan = plan_of(replay_jobs.replay_coverage_check(spark, folder)).lower()
+    assert "unboundedpreceding$(), currentrow$()" in plan
+    assert not re.search(r"(?<!unboundedpreceding\$\(\)), unboundedfollowing", plan)
+
+
 def test_messages_are_read_and_shuffled_once_at_every_size(spark, folder):
     plan = plan_of(log_jobs.decode_messages(spark, folder)).split("\n\n")[0]
     assert plan.count("Scan parquet") == 1 and plan.count("Exchange") == 1

@@ -48,10 +48,12 @@ def count_below(msgs: DataFrame, positions: DataFrame, pos_col, with_rest: bool
     marked = pos.select("topic", "partition", "_c").distinct().withColumn("_n", F.lit(0).cast("bigint"))
     chunks = chunk_n.unionByName(marked).groupBy("topic", "partition", "_c").agg(F.sum("_n").alias("_n"))
     earlier = Window.partitionBy("topic", "partition").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    # Counts from the other end run over the reverse order, so that each row is added once.
+    later = Window.partitionBy("topic", "partition").orderBy(F.desc("_c")).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("topic", "partition")
     chunks = chunks.select("topic", "partition", "_c",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before_chunk"),
-                           F.coalesce(F.sum("_n").over(earlier.rowsBetween(1, Window.unboundedFollowing)), F.lit(0)).alias("_after_chunk"),
+                           F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_after_chunk"),
                            F.sum("_n").over(whole).alias("total"))
 
     # Inside a marked chunk: positions sorted in among messages; a position sorts
@@ -62,7 +64,8 @@ def count_below(msgs: DataFrame, positions: DataFrame, pos_col, with_rest: bool
                           F.lit(None).cast(mk.schema["_row"].dataType).alias("_row"))
     run = (Window.partitionBy("topic", "partition", "_c").orderBy("_o", "_w")
            .rowsBetween(Window.unboundedPreceding, 0))
-    onward = run.rowsBetween(0, Window.unboundedFollowing)
+    onward = (Window.partitionBy("topic", "partition", "_c").orderBy(F.desc("_o"), F.desc("_w"))
+              .rowsBetween(Window.unboundedPreceding, 0))
     inner = (mk.unionByName(ms).withColumns({"_in_chunk": F.sum("_w").over(run), "_onward": F.sum("_w").over(onward)})
              .where(F.col("_w") == 0))
     out = inner.join(chunks, ["topic", "partition", "_c"], "left").select(
