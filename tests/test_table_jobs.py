@@ -53,6 +53,22 @@ def test_retried_feed_batch_replaces_its_partition(spark, data_dir):
     assert status_table.read(spark, table).count() == first
 
 
+def made_up_statuses(spark, first: int, last: int, text: str):
+    """One made-up status in each of the batches ``first`` to ``last`` - 1."""
+    return spark.range(first, last).selectExpr("'Mar 1, 2026 1:00:00 AM' AS createdAt", "named_struct('id', id, 'screenName', 'a', 'lang', 'en') AS user",
+                                               f"'{text}' AS text", "id AS retweetCount", "id", "'r' AS run_name", "id AS batch_id")
+
+
+def test_many_batches_share_few_files_and_are_replaced_one_by_one(spark):
+    table = job_folder(spark, "groups-test") + "/status"
+    status_table.create(made_up_statuses(spark, 0, 3000, "old"), table)
+    assert len(status_table.read(spark, table).inputFiles()) <= status_table.GROUPS
+    for _ in range(2):
+        status_table.replace_batches(made_up_statuses(spark, 2998, 3003, "new"), table)
+    got = {r.batch_id: r.text for r in status_table.read(spark, table).collect()}
+    assert got == {i: "old" if i < 2998 else "new" for i in range(3003)} and status_table.read(spark, table).count() == 3003
+
+
 def test_repair_rewrites_only_partitions_with_copies(spark, data_dir):
     path = os.path.join(data_dir, "sf0.01")
     source = tables.status_archive(spark, path)

@@ -67,7 +67,7 @@ QUALIFY count(*) OVER (PARTITION BY topic, "partition", "offset") = 1
 
 
 def feed_to_status_table(spark: SparkSession, folder: str, run_name: str = RUN_NAME) -> DataFrame:
-    """Load every landed file into the status table as its own batch partition.
+    """Load every landed file into the status table as its own batch.
 
     The table starts as the stored status archive. Lines that yield no status
     row are written to a quarantine table with their line id and reason.
@@ -81,13 +81,12 @@ def feed_to_status_table(spark: SparkSession, folder: str, run_name: str = RUN_N
 
 
 def load_landed_lines(lines: DataFrame, table: str, run_name: str, quarantine_path: str) -> None:
-    """Write the status rows of landed lines, one partition per landed file."""
+    """Write the status rows of landed lines, one batch per landed file, each replacing its earlier rows."""
     rows = (D.status_rows(lines, keep=("file_name",))
             .withColumn("run_name", F.lit(run_name))
             .withColumn("batch_id", status_table.batch_id_of_file(F.col("file_name"))))
     status_table.replace_batches(rows, table)
-    (D.with_variant(lines).select("line_id", "file_name", D.quarantine_reason(F.col("value"), F.col("_v")).alias("reason"))
-     .where(F.col("reason").isin("blank", "malformed", "not_object"))
+    (D.quarantine(lines).where("reason <> 'type_mismatch'").select("line_id", "file_name", "reason")
      .write.mode("overwrite").parquet(quarantine_path))
 
 
