@@ -69,6 +69,17 @@ def test_many_batches_share_few_files_and_are_replaced_one_by_one(spark):
     assert got == {i: "old" if i < 2998 else "new" for i in range(3003)} and status_table.read(spark, table).count() == 3003
 
 
+def test_repair_leaves_other_folders_and_few_files(spark):
+    table = job_folder(spark, "copies-test") + "/status"
+    status_table.create(made_up_statuses(spark, 0, 3000, "once"), table)
+    status_table.append(made_up_statuses(spark, 0, 2, "twice").unionAll(made_up_statuses(spark, 0, 2, "twice")), table)
+    before = set(status_table.read(spark, table).inputFiles())
+    assert J.repair_copies(spark, table) == 2
+    after = status_table.read(spark, table)
+    assert after.count() == 3002 and len(after.inputFiles()) <= status_table.GROUPS
+    assert len(before & set(after.inputFiles())) >= status_table.GROUPS - 2
+
+
 def test_repair_rewrites_only_partitions_with_copies(spark, data_dir):
     path = os.path.join(data_dir, "sf0.01")
     source = tables.status_archive(spark, path)

@@ -117,7 +117,7 @@ def upsert_by_id(lines: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def status_archive_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove copies left by batches appended twice, rewriting only those partitions.
+    """Remove copies left by batches appended twice, rewriting only the folders that hold some.
 
     Returns the distinct rows with the number of times each occurred.
     """
@@ -174,21 +174,21 @@ def feed_all_fields_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repair_copies(spark: SparkSession, table: str) -> int:
-    """Rewrite, with one copy of each row, only the partitions holding copies.
+    """Rewrite, with one copy of each row, only the folders holding copies.
 
-    The repaired partitions are first written to a staging folder, so the
+    The repaired folders are first written to a staging folder, so the
     overwrite reads a fixed input rather than the table it replaces. Returns
-    the number of partitions rewritten.
+    the number of batches that held copies.
     """
-    rows = status_table.read(spark, table)
+    rows = status_table.read_stored(spark, table)
     per_row = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n"))
-    dirty = per_row.where(F.col("_n") > 1).select(*status_table.PARTITIONS).distinct()
+    dirty = per_row.where(F.col("_n") > 1).select(*status_table.FOLDERS).distinct()
     staging = job_folder(spark, "status-repair-staging")
-    per_row.join(dirty, status_table.PARTITIONS, "left_semi").drop("_n").write.parquet(staging)
-    fixed = status_table.read(spark, staging)
-    n = fixed.select(*status_table.PARTITIONS).distinct().count()
+    per_row.join(dirty, status_table.FOLDERS, "left_semi").write.parquet(staging)
+    fixed = spark.read.parquet(staging)
+    n = fixed.where(F.col("_n") > 1).select(*status_table.PARTITIONS).distinct().count()
     if n:
-        status_table.replace_batches(fixed, table)
+        status_table.replace_folders(fixed.drop("_n"), table)
     return n
 
 
