@@ -80,6 +80,16 @@ def test_repair_leaves_other_folders_and_few_files(spark):
     assert len(before & set(after.inputFiles())) >= status_table.GROUPS - 2
 
 
+def test_append_adds_few_files_and_rewrites_none(spark):
+    table = job_folder(spark, "append-test") + "/status"
+    for rounds in (1, 2):
+        before = set(status_table.read(spark, table).inputFiles()) if rounds == 2 else set()
+        status_table.append(made_up_statuses(spark, 0, 3000, "a"), table)
+        files = set(status_table.read(spark, table).inputFiles())
+        assert before < files and len(files) <= rounds * status_table.GROUPS
+    assert status_table.read(spark, table).count() == 6000
+
+
 def test_repair_rewrites_only_partitions_with_copies(spark, data_dir):
     path = os.path.join(data_dir, "sf0.01")
     source = tables.status_archive(spark, path)
