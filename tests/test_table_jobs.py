@@ -1,5 +1,6 @@
 """Jobs that write tables: results against SQL, and the write rules they keep."""
 
+import glob
 import os
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, duck
 from tidemark.plans import feed_jobs, table_jobs as J
 from tidemark.sinks import status_table
-from tidemark.sinks.storage import job_folder
+from tidemark.sinks.storage import job_folder, shared_base
 from tidemark.sources import tables
 
 CASES = [
@@ -90,6 +91,14 @@ def test_append_adds_few_files_and_rewrites_none(spark):
     assert status_table.read(spark, table).count() == 6000
 
 
+def test_compaction_starts_from_the_folders_that_the_load_leaves(spark, tmp_path):
+    made_up_statuses(spark, 0, 1000, "a").write.parquet(str(tmp_path / "status_archive.parquet"))
+    older = set(glob.glob(shared_base(spark) + "/tidemark/status-compact-*"))
+    assert J.status_table_compact(spark, str(tmp_path)).count() == 1000
+    new, = set(glob.glob(shared_base(spark) + "/tidemark/status-compact-*")) - older
+    assert 1 < len(glob.glob(new + "/status/version-1-*/**/*.parquet", recursive=True)) <= status_table.GROUPS
+
+
 def test_repair_rewrites_only_partitions_with_copies(spark, data_dir):
     path = os.path.join(data_dir, "sf0.01")
     source = tables.status_archive(spark, path)

@@ -135,7 +135,8 @@ def status_archive_repair(spark: SparkSession, folder: str) -> DataFrame:
 def status_table_compact(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the many small files that a load leaves in the status table into one partition per day."""
     table = job_folder(spark, "status-compact") + "/status"
-    versions.publish(status_table.align(tables.status_archive(spark, folder)), table, *status_table.PARTITIONS)
+    archive = status_table.grouped(tables.status_archive(spark, folder))
+    versions.publish(archive.hint("rebalance", *status_table.FOLDERS), table, *status_table.FOLDERS)
     compact_by_day(spark, table)
     return versions.read(spark, table)
 
