@@ -99,6 +99,18 @@ def test_compaction_starts_from_the_folders_that_the_load_leaves(spark, tmp_path
     assert 1 < len(glob.glob(new + "/status/version-1-*/**/*.parquet", recursive=True)) <= status_table.GROUPS
 
 
+def test_a_micro_batch_is_replaced_without_touching_other_files(spark):
+    table = job_folder(spark, "micro-test") + "/status"
+    status_table.create(made_up_statuses(spark, 0, 100, "old"), table)
+    before = set(status_table.read(spark, table).inputFiles())
+    for text in ("first try", "second try"):
+        for batch_id in (0, 1):
+            status_table.replace_micro_batch(made_up_statuses(spark, 0, 3, text).drop("run_name", "batch_id"), table, "r", batch_id)
+    rows = status_table.read(spark, table)
+    assert before < set(rows.inputFiles())
+    assert sorted(r.text for r in rows.collect()) == ["old"] * 100 + ["second try"] * 6
+
+
 def test_repair_rewrites_only_partitions_with_copies(spark, data_dir):
     path = os.path.join(data_dir, "sf0.01")
     source = tables.status_archive(spark, path)
