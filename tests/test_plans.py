@@ -8,9 +8,12 @@ import re
 
 import pytest
 
+from tidemark.operators import stations
 from tidemark.plans import feed_jobs, ledger_jobs, log_jobs, replay_jobs
 from tidemark.sinks import log_table
+from tidemark.sources import tables
 from tidemark.sources.log import from_positions
+from tidemark.streaming.topic_tables import typed_messages
 
 
 def plan_of(df):
@@ -84,6 +87,14 @@ def test_coverage_adds_each_message_once_from_both_ends(spark, folder):
     assert not re.search(r"(?<!unboundedpreceding\$\(\)), unboundedfollowing", plan)
 
 
+def test_bike_moves_parse_each_message_once(spark, folder):
+    """A filter on the moves below the projection that parses would parse the value again for every member."""
+    log = tables.topic_log(spark, folder)
+    parses = lambda rows: plan_of(rows).lower().count("parsejson")
+    assert 0 < parses(stations.bike_moves(log)) <= parses(typed_messages(log))
+    assert parses(stations.station_reports(log, "bikes_available")) <= parses(typed_messages(log))
+
+
 def test_messages_are_read_and_shuffled_once_at_every_size(spark, folder):
     plan = plan_of(log_jobs.decode_messages(spark, folder)).split("\n\n")[0]
     assert plan.count("Scan parquet") == 1 and plan.count("Exchange") == 1

@@ -1,9 +1,12 @@
 """What stations reported, and how it fits trips, truck moves and posts about them."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, functions as F
 
 from tidemark.functions import statuses as S
-from tidemark.operators.feed import object_lines
+from tidemark.operators.feed import keep_where, object_lines
 from tidemark.operators.log import of_topics
 from tidemark.operators.timelines import count_before
 from tidemark.streaming.topic_tables import typed_messages
@@ -18,10 +21,10 @@ def station_reports(log: DataFrame, *members: str) -> DataFrame:
     Of several reports for one station and second, the one with the largest
     partition and offset counts.
     """
-    sent = typed_messages(of_topics(log, ["station_status"])).select(
-        F.col("report.station_id").alias("station"), F.col("report.reported_at").alias("at"),
-        F.struct("partition", "offset", *[f"report.{m}" for m in members]).alias("report"))
-    sent = sent.where(" AND ".join(["station IS NOT NULL", "at IS NOT NULL", *[f"report.{m} IS NOT NULL" for m in members]]))
+    sent = keep_where(typed_messages(of_topics(log, ["station_status"])), {"_sent": F.col("report")}, lambda r: reduce(
+        and_, [r["_sent"][m].isNotNull() for m in ("station_id", "reported_at", *members)])).select(
+        F.col("_sent.station_id").alias("station"), F.col("_sent.reported_at").alias("at"),
+        F.struct("partition", "offset", *[f"_sent.{m}" for m in members]).alias("report"))
     return sent.groupBy("station", "at").agg(F.max("report").alias("report")).select(
         "station", "at", *[f"report.{m}" for m in members])
 
@@ -57,7 +60,7 @@ def bike_moves(log: DataFrame) -> DataFrame:
     moves = (F.when(whole("trip", "start_station", "end_station", "start_time", "duration_s"), trip)
              .when(whole("move", "from_station", "to_station", "bikes"), truck))
     # Parsed first, so that repeated messages are found without shuffling payloads.
-    once = sent.select("topic", "partition", "offset", moves.alias("moves")).where("moves IS NOT NULL")
+    once = keep_where(sent, {"moves": moves}, lambda r: r["moves"].isNotNull()).select("topic", "partition", "offset", "moves")
     return once.dropDuplicates(["topic", "partition", "offset"]).select(F.inline("moves")).where("at IS NOT NULL")
 
 
