@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tidemark.llm import jaccard
@@ -56,3 +57,22 @@ def test_rare_elements_pair_all_similar_sets_and_few_others(spark):
     similar = {tuple(sorted((number[i], number[j]))) for i, j in similar_pairs(texts)}
     assert {(a, b) for a, b in similar if a != b} <= pairs
     assert len(pairs) < len(texts) ** 2 / 2 / 4
+
+
+def test_signatures_travel_once_in_eight_bytes_and_copies_share_none(spark):
+    texts = family()[:20]
+    rows = spark.createDataFrame([(i, texts[0]) for i in range(5)], "k bigint, t string").repartition(2)
+    assert jaccard._shared_signatures(rows, jaccard._identified(rows, 3), 3, 90).count() == 0
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1)
+    sent = [jaccard.unpack(r.pairs) for r in jaccard._signed(rows, 3, 90, 6).collect()]
+    assert 0 < sum(map(len, sent)) <= sum(len(jaccard.signatures(jaccard.shingle_set(t, 3), 90)) for t in texts)
+    assert all((s[1:] > s[:-1]).all() for s in sent)
+
+
+def test_sets_whose_ids_end_alike_are_still_linked(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_SHORT", np.uint64(1))
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(words[:i] + ["new"] + words[i + 1:]) for i in (5, 100, 200)]
+    assert len({jaccard.set_id(jaccard.shingle_set(t, 3)) & 1 for t in texts}) < 3
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.component_id for r in jaccard.similar_groups(rows, size=3, percent=90).collect()} == {0}

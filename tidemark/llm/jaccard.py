@@ -3,12 +3,14 @@
 Candidates come from PartEnum signatures. Sets of a size band differ in at
 most k elements if they are similar enough. The hash domain is cut into more
 than k parts, so two such sets agree on at least one whole part, and the
-content of each part is a signature. Of the sets that share a signature, each is
+content of each part is a signature. Signatures take more room than the texts, so
+they travel once, as 64 bits with the set they belong to. Of the sets that share a signature, each is
 compared exactly with the one that meets most others. Those left apart are
 compared where they also share one of their rarest elements. Equal sets count
 as one, so a large group of copies costs no more than its size.
 """
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -25,6 +27,13 @@ _HALF = np.uint64(32)
 # Parts of the hash domain whose elements are counted for a first comparison, and the bits below a part's number.
 COUNTS = 128
 _COUNTED = np.uint64(57)
+# Shingles for each slice of the signatures on average, the fewest slices (as bits), and the signatures that a task holds
+# before it hands them on.
+SLICE, LEAST_BITS, ROOM = 1 << 19, 6, 1 << 22
+# The last bits of a set_id, which travel with each signature.
+_SHORT = np.uint64((1 << 32) - 1)
+# Bits of the filter that goes to every task ahead of a join.
+MARKS = 1 << 25
 
 
 class Band(NamedTuple):
@@ -84,13 +93,79 @@ def _identified(texts: DataFrame, size: int) -> DataFrame:
     return map_texts(texts, "t", make, "n_shingles bigint, set_id bigint")
 
 
-def _signed(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """set_id and signatures of the texts ``t``."""
-    def make(some: list) -> dict:
-        found = [(set_id(e), signatures(e, percent).view(np.int64)) for e in (shingle_set(one, size) for one in some)]
-        return {"set_id": [i for i, _ in found], "signatures": [s for _, s in found]}
+def pack(pairs: np.ndarray) -> bytes:
+    """Sorted pairs byte by byte, first bytes together: neighbours begin alike, so these compress well."""
+    return pairs.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8")[:, 0]
+
+
+def _signed(texts: DataFrame, size: int, percent: int, slice_bits: int) -> DataFrame:
+    """The signatures of the texts ``t``: slice (a signature's first bits) and pairs (its next 32 bits and the set's last 32)."""
+    def packed(found: list, ids: list) -> dict:
+        every = np.concatenate(found)
+        slices = (every >> np.uint64(64 - slice_bits)).astype(np.int64)
+        pairs = ((every << np.uint64(slice_bits)) & ~_SHORT) | np.repeat(np.array(ids, np.uint64), [len(f) for f in found])
+        order = np.argsort(slices, kind="stable")
+        slices, pairs = slices[order], pairs[order]
+        starts = np.flatnonzero(np.diff(slices, prepend=-1))
+        return {"slice": slices[starts], "pairs": [pack(np.unique(some)) for some in np.split(pairs, starts[1:])]}
+
+    def run(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        found, ids, held = [], [], 0
+        for batch in batches:
+            for text in batch.column("t"):
+                elements = shingle_set(text.as_py(), size)
+                signed = signatures(elements, percent)
+                if len(signed):
+                    found.append(signed)
+                    ids.append(set_id(elements) & int(_SHORT))
+                    held += len(signed)
+                if held >= ROOM:
+                    yield pa.RecordBatch.from_pydict(packed(found, ids))
+                    found, ids, held = [], [], 0
+        if held:
+            yield pa.RecordBatch.from_pydict(packed(found, ids))
+
+    return texts.select("t").mapInArrow(run, "slice bigint, pairs binary")
+
 
-    return map_texts(texts, "t", make, "set_id bigint, signatures array<bigint>")
+def _shared_signatures(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """(sig, set_id) for the signatures that different sets have in common."""
+    import pandas as pd
+
+    shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    slice_bits = min(31, max(LEAST_BITS, (shingles // SLICE).bit_length()))
+
+    def shared(group: pd.DataFrame) -> pd.DataFrame:
+        pairs = np.unique(np.concatenate([unpack(some) for some in group["pairs"]]))
+        sig = (pairs >> _HALF).astype(np.int64)
+        same = np.concatenate(([False], sig[1:] == sig[:-1], [False]))
+        met = same[1:] | same[:-1]
+        return pd.DataFrame({"sig": (int(group["slice"].iloc[0]) << 32) + sig[met], "short": (pairs[met] & _SHORT).astype(np.int64)})
+
+    found = _signed(texts, size, percent, slice_bits).groupBy("slice").applyInPandas(shared, "sig bigint, short bigint")
+    named = sets.where("set_id IS NOT NULL").select("set_id", F.expr(f"set_id & {_SHORT}L").alias("short")).distinct()
+    # Different sets that end in the same bits look like one above, so these bits count as one more signature of theirs.
+    alike = named.groupBy("short").agg(F.count("*").alias("n")).where("n > 1").select((-1 - F.col("short")).alias("sig"), "short")
+    return found.unionAll(alike).join(named, "short").select("sig", "set_id")
+
+
+def _likely(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is among the values ``wanted``, and few others.
+
+    A filter of at most MARKS bits goes to every task, so the join that
+    follows moves little else. The more values, the more rows pass in vain.
+    """
+    at = lambda name: F.pmod(F.xxhash64(name), F.lit(MARKS)).alias("at")
+    marks = wanted.select(at(wanted.columns[0])).groupBy(F.expr("at div 64").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(at % 64)))").alias("bits"))
+    return (rows.select("*", at(column)).join(F.broadcast(marks), F.expr("at div 64 = word"))
+            .where("getbit(bits, int(at % 64)) = 1").select(*rows.columns))
 
 
 def set_id(elements: np.ndarray) -> int | None:
@@ -125,17 +200,13 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
 
 def _links(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges (a, b) between set ids that connect every two similar sets, directly or through others."""
-    # Signatures take more room than the texts, so they are made twice and never written.
-    every = _signed(texts.where("k IS NOT NULL").select("t"), size, percent)
-    every = every.select(F.explode("signatures").alias("sig"), "set_id")
-    shared = every.groupBy("sig").agg(F.count("*").alias("n")).where("n > 1")
-    shared = staged(every.join(shared.select("sig"), "sig").distinct(), "shared-signatures")
+    shared = staged(_shared_signatures(texts.where("k IS NOT NULL"), sets, size, percent), "shared-signatures")
     # The set that meets others most often is the likely original of its copies.
     degree = shared.groupBy("set_id").agg(F.count("*").alias("n"))
     one_text = sets.join(degree, "set_id").groupBy("set_id").agg(F.min("k").alias("k"))
     one_text = staged(one_text, "compared-texts")
-    compared = _elements(texts.join(one_text.select("k"), "k", "left_semi").select("t"), size)
-    compared = staged(compared.dropDuplicates(["set_id"]), "compared-sets")
+    compared = _elements(_likely(texts, "k", one_text.select("k")).select("t"), size).dropDuplicates(["set_id"])
+    compared = staged(compared.join(one_text.select("set_id"), "set_id", "left_semi"), "compared-sets")
 
     hub = shared.join(degree, "set_id").groupBy("sig").agg(F.max_by("set_id", F.struct("n", "set_id")).alias("hub"))
     others = staged(shared.join(hub, "sig").where("set_id <> hub"), "sets-beside-hubs")
@@ -208,6 +279,7 @@ def _similar(pairs: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
             .where(_differ_at_least(F.col("counts_a"), F.col("counts_b")) * (100 + percent)
                    <= (F.col("n_a") + F.col("n_b")) * (100 - percent)))
     near = staged(near.select("a", "b"), "near-pairs")
+    compared = _likely(compared, "set_id", near.select(F.explode(F.array("a", "b"))))
     common = F.size(F.array_intersect("elements_a", "elements_b"))
     return (near.join(side("a", "elements", "n").withColumnRenamed("n", "n_a"), "a")
             .join(side("b", "elements", "n").withColumnRenamed("n", "n_b"), "b")
