@@ -232,14 +232,14 @@ def _share_rare(apart: DataFrame, compared: DataFrame, percent: int) -> DataFram
     other. Near copies that differ too much to be similar mostly have so many elements of their own that these come
     first, so a large group of them gives few pairs.
     """
-    sets = compared.join(apart, "set_id")
-    every = sets.select("set_id", "root", "n", F.explode("elements").alias("e"))
+    # The roots join the few elements that are left in the end, so that whole sets stay where they are.
+    every = _likely(compared, "set_id", apart).select("set_id", "n", F.explode("elements").alias("e"))
     times = every.groupBy("e").agg(F.count("*").alias("times")).where("times > 1")
     # Elements of one set only come first and meet nothing, so their number is all that counts.
-    met = every.join(times, "e").groupBy("set_id", "root", "n").agg(F.sort_array(F.collect_list(F.struct("times", "e"))).alias("met"))
-    first = met.select("set_id", "root", "n", (F.col("n") - F.size("met")).alias("own"), F.posexplode("met").alias("i", "m"))
-    first = first.select("set_id", "root", "n", F.col("m.e").alias("e"), (F.col("own") + F.col("i")).alias("at"))
-    first = staged(first.where(f"100 * at <= (100 - {percent}) * n"), "rare-elements")
+    met = every.join(times, "e").groupBy("set_id", "n").agg(F.sort_array(F.collect_list(F.struct("times", "e"))).alias("met"))
+    first = met.select("set_id", "n", (F.col("n") - F.size("met")).alias("own"), F.posexplode("met").alias("i", "m"))
+    first = first.select("set_id", "n", F.col("m.e").alias("e"), (F.col("own") + F.col("i")).alias("at"))
+    first = staged(first.where(f"100 * at <= (100 - {percent}) * n").join(apart, "set_id"), "rare-elements")
     side = lambda name: first.select("e", *[F.col(c).alias(f"{c}_{name}") for c in ("set_id", "root", "n", "at")])
     enough = f"{percent} * (n_a + n_b)"
     pairs = side("a").join(side("b"), "e").where("set_id_a < set_id_b AND root_a <> root_b").where(
