@@ -8,6 +8,7 @@ stages but the last keep the columns of the documents.
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.llm import jaccard, jobs, mixing, packing, quality
+from tidemark.llm.marks import likely, unlikely
 from tidemark.llm.staging import staged
 
 # The mix takes good documents only. What earlier stages left of poor ones counts as good where it looks so.
@@ -32,8 +33,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     copies = groups.where("component_id <> row").select("row").distinct()
     repeated = groups.where("component_id = row").groupBy("row").agg(F.count("*").alias("n")).where("n > 1")
     repeated = staged(repeated.select("row"), "repeated-rows")
-    single = rows.join(staged(copies.unionAll(repeated), "near-copies"), "row", "left_anti")
-    first = rows.join(repeated, "row", "left_semi").dropDuplicates(["row"])
+    left_out = staged(copies.unionAll(repeated), "near-copies")
+    # Most texts stay, so only those that may be left out move for the comparison of rows.
+    single = unlikely(rows, "row", left_out).unionAll(likely(rows, "row", left_out).join(left_out, "row", "left_anti"))
+    first = likely(rows, "row", repeated).join(repeated, "row", "left_semi").dropDuplicates(["row"])
     return single.unionAll(first).select("document.*")
 
 

@@ -76,3 +76,28 @@ def test_sets_whose_ids_end_alike_are_still_linked(spark, monkeypatch):
     assert len({jaccard.set_id(jaccard.shingle_set(t, 3)) & 1 for t in texts}) < 3
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert {r.component_id for r in jaccard.similar_groups(rows, size=3, percent=90).collect()} == {0}
+
+
+def test_similar_sets_share_the_least_number_of_signatures_in_one_band():
+    texts = family() + [" ".join(f"w{i}" for i in range(n)) for n in range(9, 40)]
+    for percent in (80, 90):
+        sets = [jaccard.shingle_set(t, 3) for t in texts]
+        signed = [set(jaccard.signatures(s, percent).tolist()) for s in sets]
+        least = [jaccard.least_shared(s, percent) for s in sets]
+        pairs = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+                 if signed[i] and 100 * (common := len(np.intersect1d(a, b, True))) >= percent * (len(a) + len(b) - common)
+                 and not np.array_equal(a, b)]
+        assert len(pairs) > 20
+        for i, j in pairs:
+            both = [s & 1 for s in signed[i] & signed[j]]
+            assert max(both.count(0), both.count(1)) >= max(least[i], least[j])
+
+
+def test_texts_with_a_common_passage_only_are_not_compared(spark):
+    rng = random.Random(2)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    passage = words(150)
+    rows = spark.createDataFrame([(i, " ".join(passage + words(150))) for i in range(12)], "k bigint, t string")
+    shared = jaccard._shared_signatures(rows, jaccard._identified(rows, 3, 90), 3, 90).cache()
+    assert shared.count() > 0
+    assert jaccard._enough(shared, "set_id").count() == 0

@@ -296,3 +296,16 @@ def test_neighbours_of_extreme_and_unusable_vectors(spark):
     assert [r.vec_id for r in got] == [3, 1, 2] and np.allclose([r.score for r in got], [1, 0.5 ** 0.5, 0])
     for none in (rows.limit(0), rows.where("vec_id > 3")):
         assert neighbours.nearest(none, none).count() == 0
+
+
+def test_documents_taken_once_stay_in_their_partition(spark):
+    docs = spark.range(0, 60, 1, 3).select(F.when(F.col("id") != 59, F.col("id")).alias("doc_id"), F.col("id").alias("row"))
+    rates = spark.range(1, 59).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 7, 2.0).when(F.col("id") == 8, 0.0).otherwise(1.0).alias("rate"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = mixing.mix(docs, rates).select("row", F.spark_partition_id().alias("at")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(r.row for r in got) == sorted([*range(1, 8), 7, *range(9, 60)])
+    assert all(r.at == r.row // 20 for r in got if r.row != 7)

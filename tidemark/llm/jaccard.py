@@ -4,7 +4,8 @@ Candidates come from PartEnum signatures. Sets of a size band differ in at
 most k elements if they are similar enough. The hash domain is cut into more
 than k parts, so two such sets agree on at least one whole part, and the
 content of each part is a signature. Signatures take more room than the texts, so
-they travel once, as 64 bits with the set they belong to. Of the sets that share a signature, each is
+they travel once, as 64 bits with the set they belong to. Similar sets agree on several parts, so a set that
+shares too few signatures is similar to none and left out. Of the sets that share a signature, each is
 compared exactly with the one that meets most others. Those left apart are
 compared where they also share one of their rarest elements. Equal sets count
 as one, so a large group of copies costs no more than its size.
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tidemark.llm.batches import map_texts
 from tidemark.llm.components import components
+from tidemark.llm.marks import likely
 from tidemark.llm.staging import staged
 from tidemark.llm.words import mixed, shingle_set
 
@@ -32,8 +34,7 @@ _COUNTED = np.uint64(57)
 SLICE, LEAST_BITS, ROOM = 1 << 19, 6, 1 << 22
 # The last bits of a set_id, which travel with each signature.
 _SHORT = np.uint64((1 << 32) - 1)
-# Bits of the filter that goes to every task ahead of a join.
-MARKS = 1 << 25
+_ONE = np.uint64(1)
 
 
 class Band(NamedTuple):
@@ -63,8 +64,14 @@ def bands_of(size: int, percent: int) -> tuple[Band, ...]:
     return tuple(found)
 
 
+def _in_parts(elements: np.ndarray, band: Band) -> np.ndarray:
+    """How many elements each part of the domain has."""
+    part = ((elements >> _HALF) * np.uint64(band.parts)) >> _HALF
+    return np.bincount(part.astype(np.int64), minlength=band.parts)
+
+
 def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
-    """One hash for each part of the domain, in each band of the set's size.
+    """One hash for each part of the domain, in each band of the set's size; its last bit is that of the band's number.
 
     A part without elements is no evidence and gives none. Only a set with
     more empty parts than there are parts beyond ``differ`` could meet a
@@ -74,23 +81,32 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     found = []
     for band in bands_of(len(elements), percent):
         # Elements are sorted, so those of a part stand together.
-        part = ((elements >> _HALF) * np.uint64(band.parts)) >> _HALF
-        counts = np.bincount(part.astype(np.int64), minlength=band.parts)
+        counts = _in_parts(elements, band)
         ends = np.cumsum(counts)
         content = sums[ends] - sums[ends - counts]
         all_ = mixed(content + np.arange(band.parts, dtype=np.uint64) * _PART + np.uint64(band.number))
+        all_ = all_ & ~_ONE | np.uint64(band.number & 1)
         empty = counts == 0
         found.append(all_ if empty.sum() >= band.parts - band.differ else all_[~empty])
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
-def _identified(texts: DataFrame, size: int) -> DataFrame:
-    """n_shingles and set_id (a hash of the set; null if empty) of the texts ``t``."""
+def least_shared(elements: np.ndarray, percent: int) -> int:
+    """The signatures of one band that this set has in common with any similar one, at least.
+
+    Similar sets agree on all parts but ``differ``. Of these, only parts that are empty in both may give no signature.
+    """
+    return max(1, min((band.parts - band.differ - int(np.count_nonzero(_in_parts(elements, band) == 0))
+                       for band in bands_of(len(elements), percent)), default=1))
+
+
+def _identified(texts: DataFrame, size: int, percent: int = 100) -> DataFrame:
+    """n_shingles, set_id (a hash of the set; null if empty) and least_shared of the texts ``t``."""
     def make(some: list) -> dict:
-        found = [(len(e), set_id(e)) for e in (shingle_set(one, size) for one in some)]
-        return {"n_shingles": [n for n, _ in found], "set_id": [i for _, i in found]}
+        found = [(len(e), set_id(e), least_shared(e, percent)) for e in (shingle_set(one, size) for one in some)]
+        return dict(zip(("n_shingles", "set_id", "least"), map(list, zip(*found))))
 
-    return map_texts(texts, "t", make, "n_shingles bigint, set_id bigint")
+    return map_texts(texts, "t", make, "n_shingles bigint, set_id bigint, least int")
 
 
 def pack(pairs: np.ndarray) -> bytes:
@@ -103,11 +119,12 @@ def unpack(data: bytes) -> np.ndarray:
 
 
 def _signed(texts: DataFrame, size: int, percent: int, slice_bits: int) -> DataFrame:
-    """The signatures of the texts ``t``: slice (a signature's first bits) and pairs (its next 32 bits and the set's last 32)."""
+    """The signatures of the texts ``t``: slice (a signature's first bits) and pairs (its next 31 bits, its last one, and the set's last 32)."""
     def packed(found: list, ids: list) -> dict:
         every = np.concatenate(found)
         slices = (every >> np.uint64(64 - slice_bits)).astype(np.int64)
-        pairs = ((every << np.uint64(slice_bits)) & ~_SHORT) | np.repeat(np.array(ids, np.uint64), [len(f) for f in found])
+        kept = (every << np.uint64(slice_bits) >> _HALF) & ~_ONE | every & _ONE
+        pairs = kept << _HALF | np.repeat(np.array(ids, np.uint64), [len(f) for f in found])
         order = np.argsort(slices, kind="stable")
         slices, pairs = slices[order], pairs[order]
         starts = np.flatnonzero(np.diff(slices, prepend=-1))
@@ -135,7 +152,7 @@ def _signed(texts: DataFrame, size: int, percent: int, slice_bits: int) -> DataF
 
 
 def _shared_signatures(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """(sig, set_id) for the signatures that different sets have in common."""
+    """(sig, set_id, least) for the signatures that different sets have in common; sig is negative where only the ids look alike."""
     import pandas as pd
 
     shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
@@ -149,23 +166,19 @@ def _shared_signatures(texts: DataFrame, sets: DataFrame, size: int, percent: in
         return pd.DataFrame({"sig": (int(group["slice"].iloc[0]) << 32) + sig[met], "short": (pairs[met] & _SHORT).astype(np.int64)})
 
     found = _signed(texts, size, percent, slice_bits).groupBy("slice").applyInPandas(shared, "sig bigint, short bigint")
-    named = sets.where("set_id IS NOT NULL").select("set_id", F.expr(f"set_id & {_SHORT}L").alias("short")).distinct()
+    named = sets.where("set_id IS NOT NULL").select("set_id", "least", F.expr(f"set_id & {_SHORT}L").alias("short")).distinct()
     # Different sets that end in the same bits look like one above, so these bits count as one more signature of theirs.
     alike = named.groupBy("short").agg(F.count("*").alias("n")).where("n > 1").select((-1 - F.col("short")).alias("sig"), "short")
-    return found.unionAll(alike).join(named, "short").select("sig", "set_id")
-
+    return found.unionAll(alike).join(named, "short").select("sig", "set_id", "least")
 
-def _likely(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``column`` is among the values ``wanted``, and few others.
 
-    A filter of at most MARKS bits goes to every task, so the join that
-    follows moves little else. The more values, the more rows pass in vain.
-    """
-    at = lambda name: F.pmod(F.xxhash64(name), F.lit(MARKS)).alias("at")
-    marks = wanted.select(at(wanted.columns[0])).groupBy(F.expr("at div 64").alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(at % 64)))").alias("bits"))
-    return (rows.select("*", at(column)).join(F.broadcast(marks), F.expr("at div 64 = word"))
-            .where("getbit(bits, int(at % 64)) = 1").select(*rows.columns))
+def _enough(shared: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` (set_id among them) and number n of rows of the sets that share as many signatures as similar ones do."""
+    # Sets whose ids look alike hide what they share with each other, so they always stay.
+    return shared.groupBy(*columns).agg(
+        F.count("*").alias("n"), F.max("least").alias("least"), F.min("sig").alias("lowest"),
+        F.greatest(F.count_if(F.expr("sig & 1 = 0")), F.count_if(F.expr("sig & 1 = 1"))).alias("in_a_band"),
+    ).where("in_a_band >= least OR lowest < 0").select(*columns, "n")
 
 
 def set_id(elements: np.ndarray) -> int | None:
@@ -188,7 +201,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     if not 0 < percent <= 100:
         raise ValueError(f"percent must be over 0 and at most 100: {percent}")
     texts = docs.select(docs[key].alias("k"), docs[text].alias("t"))
-    sets = staged(_identified(texts, size), "shingle-sets")
+    sets = staged(_identified(texts, size, percent), "shingle-sets")
     linked = components(_links(texts, sets.where("k IS NOT NULL"), size, percent))
     rooted = sets.join(linked, sets.set_id == linked.node, "left").select(
         "k", "n_shingles", F.coalesce("root", "set_id").alias("root"))
@@ -201,15 +214,16 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
 def _links(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges (a, b) between set ids that connect every two similar sets, directly or through others."""
     shared = staged(_shared_signatures(texts.where("k IS NOT NULL"), sets, size, percent), "shared-signatures")
-    # The set that meets others most often is the likely original of its copies.
-    degree = shared.groupBy("set_id").agg(F.count("*").alias("n"))
+    degree = staged(_enough(shared, "set_id"), "sets-that-share")
     one_text = sets.join(degree, "set_id").groupBy("set_id").agg(F.min("k").alias("k"))
     one_text = staged(one_text, "compared-texts")
-    compared = _elements(_likely(texts, "k", one_text.select("k")).select("t"), size).dropDuplicates(["set_id"])
+    compared = _elements(likely(texts, "k", one_text.select("k")).select("t"), size).dropDuplicates(["set_id"])
     compared = staged(compared.join(one_text.select("set_id"), "set_id", "left_semi"), "compared-sets")
 
-    hub = shared.join(degree, "set_id").groupBy("sig").agg(F.max_by("set_id", F.struct("n", "set_id")).alias("hub"))
-    others = staged(shared.join(hub, "sig").where("set_id <> hub"), "sets-beside-hubs")
+    # The set that meets others most often is the likely original of its copies.
+    shared = staged(shared.join(degree, "set_id"), "their-signatures")
+    hub = shared.groupBy("sig").agg(F.max_by("set_id", F.struct("n", "set_id")).alias("hub"))
+    others = staged(shared.join(hub, "sig").where("set_id <> hub").drop("n"), "sets-beside-hubs")
     tried = others.select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b"))
     tried = staged(tried.distinct(), "pairs-with-hubs")
     links = staged(_similar(tried, compared, percent), "links-with-hubs")
@@ -217,9 +231,9 @@ def _links(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFr
     # Of what the hubs left apart, only sets that share one of their rarest elements are compared.
     root = components(links)
     apart = others.join(root, others.set_id == root.node, "left").select(
-        "sig", "set_id", F.coalesce("root", "set_id").alias("root"))
+        "sig", "set_id", "least", F.coalesce("root", "set_id").alias("root"))
     mixed_ = apart.groupBy("sig").agg(F.min("root").alias("l"), F.max("root").alias("h")).where("l < h")
-    apart = apart.join(mixed_.select("sig"), "sig").select("set_id", "root").distinct()
+    apart = _enough(apart.join(mixed_.select("sig"), "sig"), "set_id", "root").drop("n")
     rest = _share_rare(staged(apart, "unconnected"), compared, percent).join(tried, ["a", "b"], "left_anti")
     return links.unionAll(staged(_similar(rest, compared, percent), "other-links"))
 
@@ -233,7 +247,7 @@ def _share_rare(apart: DataFrame, compared: DataFrame, percent: int) -> DataFram
     first, so a large group of them gives few pairs.
     """
     # The roots join the few elements that are left in the end, so that whole sets stay where they are.
-    every = _likely(compared, "set_id", apart).select("set_id", "n", F.explode("elements").alias("e"))
+    every = likely(compared, "set_id", apart).select("set_id", "n", F.explode("elements").alias("e"))
     times = every.groupBy("e").agg(F.count("*").alias("times")).where("times > 1")
     # Elements of one set only come first and meet nothing, so their number is all that counts.
     met = every.join(times, "e").groupBy("set_id", "n").agg(F.sort_array(F.collect_list(F.struct("times", "e"))).alias("met"))
@@ -279,7 +293,7 @@ def _similar(pairs: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
             .where(_differ_at_least(F.col("counts_a"), F.col("counts_b")) * (100 + percent)
                    <= (F.col("n_a") + F.col("n_b")) * (100 - percent)))
     near = staged(near.select("a", "b"), "near-pairs")
-    compared = _likely(compared, "set_id", near.select(F.explode(F.array("a", "b"))))
+    compared = likely(compared, "set_id", near.select(F.explode(F.array("a", "b"))))
     common = F.size(F.array_intersect("elements_a", "elements_b"))
     return (near.join(side("a", "elements", "n").withColumnRenamed("n", "n_a"), "a")
             .join(side("b", "elements", "n").withColumnRenamed("n", "n_b"), "b")

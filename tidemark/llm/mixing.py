@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidemark.llm.batches import map_texts
+from tidemark.llm.marks import likely, unlikely
 from tidemark.llm.staging import staged
 from tidemark.llm.tokens import split, tokenizer
 
@@ -184,6 +185,10 @@ def mix(docs: DataFrame, rates: DataFrame, key: str = "doc_id") -> DataFrame:
     # One struct holds each row, so its columns may have any names.
     rows = docs.select(docs[key].alias("k"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     taken = rates.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("k")).agg(F.max(copies(F.col("rate"), F.col(key))).alias("n"))
-    often = F.when(F.col("k").isNull(), 1).otherwise(F.col("n"))
-    rows = rows.join(taken, "k", "left").where(often > 0)
-    return rows.select("row", F.explode(F.sequence(F.lit(1), often))).select("row.*")
+    # Rows that are taken once stay where they are. Only those with another number move, and keys without a rate count as 0.
+    keys = rows.where("k IS NOT NULL").select("k").distinct()
+    others = staged(keys.join(taken, "k", "left").select("k", F.coalesce("n", F.lit(0)).alias("n")).where("n <> 1"), "other-numbers")
+    often = F.coalesce("n", F.lit(1))
+    moved = likely(rows, "k", others).join(others, "k", "left").where(often > 0)
+    moved = moved.select("row", F.explode(F.sequence(F.lit(1), often)))
+    return unlikely(rows, "k", others).select("row.*").unionAll(moved.select("row.*"))
