@@ -157,6 +157,12 @@ def test_license_blocks(spark):
     assert got[6][:5] == (3, 1, 1, 1, "mit")
 
 
+def test_license_words_end_at_ascii_marks_only(spark):
+    marks = [*map(chr, range(128)), "\u00a0", "\u00e9", "\u2014", "\u212a", "\U0001F600"]
+    got = {r.doc_id: (r.n_words, r.base_labels) for r in licenses.scan_licenses(documents(spark, [f"MIT{c}license" for c in marks])).collect()}
+    assert got == {i: (2, "mit") if c.isascii() and not c.isalnum() else (1, "") for i, c in enumerate(marks)}
+
+
 def test_license_notices_wrap_over_lines(spark):
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated files"
     bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"

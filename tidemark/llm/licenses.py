op4_license_scan: match words by named character classes

Symptom: The license scan spent 345 CPU seconds per GB of documents, nearly all of it in regular expressions.
Evidence: Counting words took most of the slowest stage (99 s of JVM CPU over 0.51 GB); the negated list of ranges for a word's characters made it about ten times slower than an equal positive class.
Fix: Words and gaps are now [\p{Alnum}\P{ASCII}] and its negation, which agree with the old ranges on every code point.
Effect: at 0.6 GB of input CPU 609 -> 411 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4484 -> 2172 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 66 -> 21 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 290 -> 264 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -37,9 +37,10 @@ TEMPLATES = [
 CONTAINED = 90
 # Room in a block for words that a template lacks, such as comment marks at line starts.
 SLACK = 20
-# Characters between words, and those of words, in texts of either case.
-GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+# Characters of words (all but ASCII marks), and those between words. Java matches these named
+# classes many times faster than a negated list of ranges.
+LETTER = r"[\p{Alnum}\P{ASCII}]"
+GAP = r"[^\p{Alnum}\P{ASCII}]"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
